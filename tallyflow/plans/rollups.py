@@ -226,7 +226,7 @@ def file_stream_rollup(spark: SparkSession, folder: str, dim: DataFrame, width:
     """
     from tallyflow.functions.records import parse_records
 
-    lines = read_line_stream(spark, folder, files_per_trigger)
+    lines = read_line_stream(spark, folder, files_per_trigger, recursive=True)
     events = parse_records(lines, ("eno", "ename", "hdate", "sal", "dno"), text="value")
     joined = join_dimension(events.select("hdate", "sal", "dno"), dim, "dno", "id")
     totals = bucketed_sum(joined, ["dno"], "hdate", "sal", width)
@@ -331,3 +331,23 @@ DEPARTMENT_BUCKET_TOTALS_SQL = (
     "FROM emp e JOIN departments d ON d.id = " + WHOLE_NUMBER_SQL.format(c="e.dno") + "\n"
     "GROUP BY 1, 2"
 )
+BUCKETED_SALARY_SUM_SQL = (
+    "WITH " + EMPLOYEE_EVENTS_SQL + "\n"
+    "SELECT e.dno, " + BUCKET_SQL.format(c="e.hdate", w=300) + " AS bucket, sum(try_cast(e.sal AS DOUBLE)) AS total\n"
+    "FROM emp e GROUP BY 1, 2"
+)
+DEPARTMENT_NAME_TOTALS_SQL = (
+    "WITH " + EMPLOYEE_EVENTS_SQL + "\n"
+    "SELECT d.name, " + BUCKET_SQL.format(c="e.hdate", w=300) + " AS bucket, sum(try_cast(e.sal AS DOUBLE)) AS total\n"
+    "FROM emp e JOIN departments d ON d.id = " + WHOLE_NUMBER_SQL.format(c="e.dno") + "\n"
+    "GROUP BY 1, 2"
+)
+DEPARTMENT_BUCKET_TOTALS_ONCE_SQL = DEPARTMENT_BUCKET_TOTALS_SQL.replace(
+    "FROM topic_messages", 'FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)'
+)
+UNMATCHED_DEPARTMENT_RECORDS_SQL = (
+    "WITH " + EMPLOYEE_EVENTS_SQL + "\n"
+    "SELECT e.dno, count(*) AS records FROM emp e\n"
+    "WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE d.id = " + WHOLE_NUMBER_SQL.format(c="e.dno") + ")\n"
+    "GROUP BY 1"
+)

@@ -208,3 +208,36 @@ FROM l WHERE committed_offset < previous_offset"""
 INVALID_UTF8_MESSAGES_SQL = """
 SELECT topic, "partition", "offset", CAST(octet_length(value) AS INTEGER) AS bytes
 FROM topic_messages WHERE value IS NOT NULL AND try(decode(value)) IS NULL"""
+
+
+BATCH_SIZES_SCHEMA = "batch_id BIGINT, rows BIGINT"
+
+
+def drain_backlog(spark: SparkSession, stream: DataFrame, job: str = "drain_backlog") -> DataFrame:
+    """Run a capped stream until caught up, recording the messages each
+    micro-batch read; returns one row per batch that read data."""
+    run = run_folder(spark, job)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        sizes = batch.agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 0)
+        sizes.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "rows").write.mode("overwrite").parquet(f"{run}/sizes/batch={int(batch_id)}")
+
+    run_until_caught_up(stream.writeStream.foreachBatch(record), f"{run}/checkpoint")
+    return spark.read.schema(BATCH_SIZES_SCHEMA + ", batch BIGINT").parquet(f"{run}/sizes").select("batch_id", "rows")
+
+
+def rate_limited_backfill(spark: SparkSession, messages_path: str, max_files_per_trigger: int = 1, servers: str | None = None, topics: str | None = None, max_per_batch: int = 10_000) -> DataFrame:
+    """Drain a topic backlog in bounded micro-batches.
+
+    From brokers (``servers``) each trigger reads at most ``max_per_batch``
+    messages; from a landed topic folder at most ``max_files_per_trigger``
+    files (land the topic with at most ``max_per_batch`` records per file
+    for the same cap). Returns the messages read per batch.
+    """
+    from tallyflow.sources.topics import read_message_files, read_topic
+
+    if servers:
+        stream = read_topic(spark, servers, topics or "", starting="earliest", max_offsets_per_trigger=max_per_batch)
+    else:
+        stream = read_message_files(spark, messages_path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    return drain_backlog(spark, stream, "rate_limited_backfill")

@@ -16,11 +16,11 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataF
     return df.select(F.input_file_name().alias("file"), "value")
 
 
-def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1, recursive: bool = False) -> DataFrame:
     """New text files in ``folder`` as a stream of lines, a bounded number of
     files per trigger. The checkpoint records processed files, so a restart
     reads no file twice."""
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", str(bool(recursive)).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return reader.text(folder)
