@@ -50,6 +50,23 @@ def split_every(text: Column | str, sep: str) -> Column:
     return F.split(_col(text), quoted, -1)
 
 
+def has_field_count(text: Column | str, n: int, sep: str = ",") -> Column:
+    """True when ``text`` splits into exactly ``n`` fields (trailing empty
+    fields dropped), tested by one regular expression without splitting.
+
+    Used as the arity filter: the optimizer pushes filters below the
+    projection that splits, and a match is cheaper than a second split.
+    """
+    q = re.escape(sep) if len(sep) == 1 else "\\Q" + sep + "\\E"
+    other = f"(?:(?!{q}).)" if len(sep) > 1 else f"[^{q}]"
+    t = _col(text)
+    if n == 0:
+        return t.rlike(f"\\A(?:{q})+\\z")
+    if n == 1:
+        return (t == "") | t.rlike(f"(?s)\\A{other}+(?:{q})*\\z")
+    return t.rlike(f"(?s)\\A{other}*(?:{q}{other}*){{{n - 2}}}{q}{other}+(?:{q})*\\z")
+
+
 def field_count(text: Column | str, sep: str = ",") -> Column:
     """Number of fields under :func:`split_fields`; NULL for NULL text."""
     return F.when(_col(text).isNotNull(), F.size(split_fields(text, sep)))
@@ -80,8 +97,9 @@ def parse_records(
     ``keep`` lists input columns carried along (offsets, broker time, ...).
     """
     arr = "__fields"
-    parsed = df.select(*keep, split_fields(text, sep).alias(arr))
-    return parsed.where(F.size(arr) == len(names)).select(*keep, *bind_fields(arr, names))
+    shaped = df.where(has_field_count(text, len(names), sep))
+    parsed = shaped.select(*keep, split_fields(text, sep).alias(arr))
+    return parsed.select(*keep, *bind_fields(arr, names))
 
 
 def parse_prefix(df: DataFrame, names: Sequence[str], text: Column | str = "value", sep: str = ",") -> DataFrame:

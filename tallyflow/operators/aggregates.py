@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.calendar import mysql_date_format
 from tallyflow.functions.numbers import to_double
-from tallyflow.functions.times import EVENT_TIME_FORMAT, bucket_label
+from tallyflow.functions.times import EVENT_TIME_FORMAT, bucket_start, epoch_seconds, format_utc
 
 
 def _col(c: Column | str) -> Column:
@@ -37,8 +37,19 @@ def keyed_sum(df: DataFrame, keys: Sequence[str], value: str, as_type: str = "do
 
 
 def with_bucket(df: DataFrame, time: str, width: int = 300, fmt: str = EVENT_TIME_FORMAT, name: str = "bucket") -> DataFrame:
-    """Add the text start of each record's ``width``-second event-time bucket."""
-    return df.withColumn(name, bucket_label(time, width, fmt))
+    """Add the text start of each record's ``width``-second event-time bucket.
+
+    The time is parsed once into a column of its own and the bucket start
+    is derived from it in a following projection: the optimizer keeps a
+    projection whose column is used several times, so the parse is not
+    repeated for every use.
+    """
+    return (
+        df.withColumn("__event_s", epoch_seconds(time, fmt))
+        .withColumn("__bucket_s", bucket_start("__event_s", width))
+        .withColumn(name, format_utc("__bucket_s"))
+        .drop("__event_s", "__bucket_s")
+    )
 
 
 def bucketed_sum(

@@ -31,6 +31,17 @@ def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> D
     return F.broadcast(df) if size <= limit else df
 
 
+# Stands for "no key": outside every int and smaller key type, so it never
+# matches. A record key that can never be NULL keeps the optimizer from
+# inferring an IS NOT NULL filter on it and pushing that filter, with the
+# whole parse inlined, below the projection that computes the key once.
+_NO_KEY = -(2**63)
+
+
+def _record_key(key: str, key_type: str):
+    return F.coalesce(whole_number(key, key_type).cast("bigint"), F.lit(_NO_KEY))
+
+
 def join_dimension(
     records: DataFrame,
     dim: DataFrame,
@@ -49,8 +60,8 @@ def join_dimension(
     names dimension columns to add.
     """
     jk = "__dim_key"
-    d = dim.select(F.col(dim_key).cast(key_type).alias(jk), *[F.col(c) for c in select])
-    r = records.withColumn(jk, whole_number(key, key_type))
+    d = dim.select(F.col(dim_key).cast(key_type).cast("bigint").alias(jk), *[F.col(c) for c in select]).where(F.col(jk).isNotNull())
+    r = records.withColumn(jk, _record_key(key, key_type))
     return r.join(broadcast_if_small(d, broadcast_limit), jk, "inner").drop(jk)
 
 
@@ -64,6 +75,6 @@ def unmatched_records(
 ) -> DataFrame:
     """Records whose key matches no dimension row (the join's silent drops)."""
     jk = "__dim_key"
-    d = dim.select(F.col(dim_key).cast(key_type).alias(jk)).where(F.col(jk).isNotNull())
-    r = records.withColumn(jk, whole_number(key, key_type))
+    d = dim.select(F.col(dim_key).cast(key_type).cast("bigint").alias(jk)).where(F.col(jk).isNotNull())
+    r = records.withColumn(jk, _record_key(key, key_type))
     return r.join(broadcast_if_small(d, broadcast_limit), jk, "left_anti").drop(jk)

@@ -28,7 +28,7 @@ from tallyflow.plans.common import (
     messages_batch,
     messages_stream,
 )
-from tallyflow.sinks.rows import EpochFileRowWriter, read_epoch_rows, write_rows
+from tallyflow.sinks.rows import EpochFileRowWriter, EpochPartitionWriter, read_epoch_rows, write_rows
 from tallyflow.sinks.tables import insert_batch_partition
 from tallyflow.sources.files import read_line_stream
 from tallyflow.sources.topics import POSITION
@@ -74,13 +74,25 @@ def dept_salary_rollup(spark: SparkSession, data_dir: str, width: int = 300) ->
     """Flagship stream job: running department bucket totals.
 
     Reads the topic from its earliest offset; every trigger emits the new
-    total of each group the batch touched (update mode) and hands each row
-    to a row writer opened per partition and epoch. Positions and totals are
+    total of each group the batch touched (update mode) and hands the rows
+    of each partition and epoch to a writer (Arrow batches, one file per
+    partition and epoch, rewritten on replay). Positions and totals are
     checkpointed, so a restart resumes without loss or double counting.
     Returns the current totals: per group, the row of the latest epoch.
     """
     run = run_folder(spark, "dept_salary_rollup")
     totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
+    writer = EpochPartitionWriter(f"{run}/rows")
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(writer), f"{run}/checkpoint")
+    return _final_rows(spark, f"{run}/rows")
+
+
+def dept_salary_rollup_rows(spark: SparkSession, data_dir: str, width: int = 300) -> DataFrame:
+    """The flagship with a row-at-a-time writer (``writeStream.foreach``):
+    every emitted row is handed to a writer opened per partition and epoch,
+    for sinks that take single rows."""
+    run = run_folder(spark, "dept_salary_rollup_rows")
+    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
     writer = EpochFileRowWriter(f"{run}/rows", TOTALS_COLUMNS)
     run_until_caught_up(write_rows(totals, writer), f"{run}/checkpoint")
     return _final_rows(spark, f"{run}/rows")

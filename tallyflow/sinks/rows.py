@@ -93,3 +93,48 @@ def write_rows(stream: DataFrame, writer, output_mode: str = "update") -> DataSt
 def read_epoch_rows(spark: SparkSession, folder: str, schema_ddl: str) -> DataFrame:
     """Everything an :class:`EpochFileRowWriter` landed, with ``epoch``."""
     return spark.read.schema(f"{schema_ddl}, {EPOCH_COL} BIGINT").parquet(folder)
+
+
+class EpochPartitionWriter:
+    """``foreachBatch`` callback handing each partition of every epoch to a
+    writer as Arrow batches, landing one Parquet file per (epoch, partition).
+
+    The same per-partition, per-epoch contract as :class:`EpochFileRowWriter`,
+    but rows cross from the JVM in Arrow batches instead of one at a time,
+    so the output of large micro-batches is written at columnar speed. A
+    replayed epoch rewrites its files.
+    """
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder.rstrip("/")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        from pyspark.sql import functions as F
+
+        folder = self.folder
+        epoch = int(epoch_id)
+
+        def land(batches):
+            import pyarrow as pa
+            import pyarrow.parquet as pq
+            from pyspark import TaskContext
+
+            ctx = TaskContext.get()
+            pid = ctx.partitionId() if ctx else 0
+            fs, root = _arrow_fs(folder)
+            target_dir = f"{root}/{EPOCH_COL}={epoch}"
+            tmp = f"{target_dir}/.tmp-{pid:05d}-{uuid.uuid4().hex}.parquet"
+            writer = None
+            n = 0
+            for rb in batches:
+                if writer is None:
+                    fs.create_dir(target_dir, recursive=True)
+                    writer = pq.ParquetWriter(tmp, rb.schema, filesystem=fs)
+                writer.write_batch(rb)
+                n += rb.num_rows
+            if writer is not None:
+                writer.close()
+                fs.move(tmp, f"{target_dir}/part-{pid:05d}.parquet")
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([n], pa.int64())})
+
+        batch.mapInArrow(land, "rows BIGINT").agg(F.sum("rows")).collect()
