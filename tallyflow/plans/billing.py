@@ -103,12 +103,15 @@ def billing_failure_rates_by_channel(spark: SparkSession, data_dir: str) -> Data
 
 def billing_order_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest submission per order id: greatest request time (as text), then
-    smallest return code, then smallest trace id."""
+    smallest return code, then smallest trace id (NULLs first); rows still
+    tied are ordered by the reported amount and channel, so the choice is
+    repeatable even when redelivered rows differ."""
     r = billing_records(spark, data_dir)
     return first_per_key(
         r,
         ["order_id"],
-        [("request_time", "desc"), ("return_code", "asc"), ("trace_unique_id", "asc")],
+        [("request_time", "desc"), ("return_code", "asc"), ("trace_unique_id", "asc"),
+         ("realdeductprice", "asc"), ("channel_id", "asc")],
         ["request_time", "return_code", "realdeductprice", "channel_id"],
     )
 
@@ -166,7 +169,8 @@ FROM billing_records GROUP BY 1"""
 BILLING_ORDER_LATEST_SQL = """
 SELECT order_id, request_time, return_code, realdeductprice, channel_id FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY request_time DESC, return_code ASC NULLS FIRST,
-                                trace_unique_id ASC NULLS FIRST) AS rn
+                                trace_unique_id ASC NULLS FIRST, realdeductprice ASC NULLS FIRST,
+                                channel_id ASC NULLS FIRST) AS rn
   FROM billing_records) WHERE rn = 1"""
 BILLING_DUPLICATE_ORDERS_SQL = """
 WITH d AS (SELECT *, count(*) AS copies FROM billing_records GROUP BY ALL)
