@@ -25,7 +25,7 @@ def heavy_hitters(df: DataFrame, item: Column, min_share: float = 0.01, toleranc
     cut = min_share - tolerance / 2.0
     staged = df.select(item.alias("__item"))
     sk = staged.agg(
-        F.expr(f"approx_top_k(__item, {k}, {int(max_tracked)})").alias("top"),
+        F.expr(f"approx_top_k(__item, {k}, {int(max_tracked)}) FILTER (WHERE __item IS NOT NULL)").alias("top"),
         F.count(F.lit(1)).alias("n"),
     )
     exploded = sk.select(F.explode("top").alias("t"), "n").select(

@@ -99,7 +99,7 @@ class EpochPartitionWriter:
     """``foreachBatch`` callback handing each partition of every epoch to a
     writer as Arrow batches, landing one Parquet file per (epoch, partition).
 
-    The same per-partition, per-epoch contract as :class:`EpochFileRowWriter`,
+    The same per-partition, per-epoch handover as :class:`EpochFileRowWriter`,
     but rows cross from the JVM in Arrow batches instead of one at a time,
     so the output of large micro-batches is written at columnar speed. A
     replayed epoch rewrites its files.
