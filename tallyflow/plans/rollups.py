@@ -49,7 +49,6 @@ def department_bucket_totals(
     dim: DataFrame,
     width: int = 300,
     dedupe: bool = False,
-    keep_text: bool = False,
 ) -> DataFrame:
     """Salary total per department id text and ``width``-second bucket.
 
