@@ -362,3 +362,22 @@ UNMATCHED_DEPARTMENT_RECORDS_SQL = (
     "WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE d.id = " + WHOLE_NUMBER_SQL.format(c="e.dno") + ")\n"
     "GROUP BY 1"
 )
+
+
+def rollup_to_database(spark: SparkSession, data_dir: str, connect, table: str = "dept_bucket_totals", width: int = 300) -> None:
+    """Deliver the running department bucket totals to a relational table.
+
+    Each trigger's updated totals are upserted by (dno, bucket) through a
+    DB-API connection from ``connect()``, one connection per partition and
+    batched statements, so a repeated batch leaves one row per group. The
+    table must exist with columns ``dno, bucket, total``.
+    """
+    from tallyflow.sinks.jdbc import upsert_rows
+
+    run = run_folder(spark, "rollup_to_database")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_rows(batch.select("dno", "bucket", "total"), connect, table, TOTAL_KEYS)
+
+    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint")
