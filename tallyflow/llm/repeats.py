@@ -83,7 +83,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 1, SLICE):
         runs = Stretches(batch.column(1))
-        shared = runs.unless(batch.column(2))
+        shared = runs.unless(batch.column(2)) & batch.column(0).is_valid().to_numpy(zero_copy_only=False)[runs.row]
         row, first, last = runs.row[shared], runs.first[shared], runs.last[shared]
         codes, start = runs.codes.astype(np.uint32), runs.bounds[row] + first
         words = [codes[a:b].tobytes() for a, b in zip(start, start + last - first + WINDOW)]
@@ -197,9 +197,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     once = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min("at").alias("at")).filter("n = 1")
     unique = written(spark, once.groupBy("doc").agg(F.collect_list("at").alias("unique")), "repeats-anchors")
 
-    # both joins below read one shuffle of the texts
+    # the stretches and the result read one shuffle of the texts, so neither may filter it
     known = texts.join(unique, F.col("doc_id") == F.col("doc"), "left").drop("doc")
-    stretches = known.filter("doc_id IS NOT NULL").mapInArrow(_stretches, "key long, lead int, words binary, doc long, first int")
+    stretches = known.mapInArrow(_stretches, "key long, lead int, words binary, doc long, first int")
     earliest = stretches.groupBy("key", "lead", "words").agg(F.min(F.struct("doc", "first")).alias("at"))
     dealt = earliest.select("key", "lead", "words", "at.doc", "at.first").repartition("key").sortWithinPartitions("key")
     fresh = dealt.mapInArrow(_subtrees, "doc long, first int, bits int").groupBy("doc").agg(F.collect_list(F.struct("first", "bits")).alias("fresh"))
