@@ -65,13 +65,16 @@ def _fit(texts: list[str], labels: np.ndarray, min_texts: int, min_ratio: float,
     if not totals.all():
         # one class alone tells nothing: every text gets the score of that class
         return np.zeros(0, np.uint32), np.zeros(0), 10.0 if totals[1] else -10.0
-    ratio = np.log((counts[1] + 1) / (totals[1] + 2)) - np.log((counts[0] + 1) / (totals[0] + 2))
-    buckets = np.flatnonzero((counts.sum(0) >= min_texts) & (np.abs(ratio) >= min_ratio))
-    ratio = ratio[buckets]
+    buckets = np.flatnonzero(counts[0] + counts[1] >= min_texts)
+    clean, toxic = counts[:, buckets]
+    ratio = np.log((toxic + 1) / (totals[1] + 2)) - np.log((clean + 1) / (totals[0] + 2))
+    telling = np.abs(ratio) >= min_ratio
+    buckets, ratio = buckets[telling], ratio[telling]
+    del counts, clean, toxic, telling
     place = np.full(1 << BUCKET_BITS, -1, np.int32)
     place[buckets] = np.arange(len(buckets))
     rows = [(found := place[distinct(text)])[found >= 0] for text in texts]
-    row, column = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
+    row, column = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows]), np.concatenate(rows)
     value, size = ratio[column], len(buckets)
 
     # Nesterov's accelerated gradient, with the step that the data's largest curvature allows
