@@ -39,7 +39,8 @@ def read_topic(
     ``starting`` is ``earliest``, ``latest`` or a JSON offsets map such as
     :func:`starting_offsets_json` builds. ``max_offsets_per_trigger`` caps
     the messages each micro-batch reads, so a backlog drains in bounded
-    batches. Needs the Kafka connector on the classpath.
+    batches. Offsets that the broker no longer has fail the stream, unless
+    ``options`` says otherwise. Needs the Kafka connector on the classpath.
     """
     names = topics if isinstance(topics, str) else ",".join(topics)
     reader = (
@@ -47,7 +48,6 @@ def read_topic(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", names)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(int(max_offsets_per_trigger)))
