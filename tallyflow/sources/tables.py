@@ -41,7 +41,7 @@ def declare_delimited_table(
 
     No quoting: a quote character is data. ``null_value`` (``\\N`` by
     default) and empty fields read as NULL; numbers that do not parse as
-    their column's type read as NULL; short lines are padded with NULLs and
+    their column's type read as NULL; strings keep their white space; short lines are padded with NULLs and
     extra fields are ignored.
     """
     esc_sep = sep.replace("\\", "\\\\").replace("'", "\\'")
@@ -49,6 +49,7 @@ def declare_delimited_table(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING csv "
         f"OPTIONS (sep '{esc_sep}', quote '', escape '', nullValue '{esc_null}', "
+        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
         f"mode 'PERMISSIVE', header 'false') LOCATION '{location}'"
     )
     return name
