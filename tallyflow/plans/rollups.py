@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.config import run_folder, table_name
 from tallyflow.functions.numbers import to_double
 from tallyflow.functions.times import EVENT_TIME_FORMAT, epoch_seconds, format_utc
 from tallyflow.operators.aggregates import bucketed_sum, salted_sum, with_bucket
-from tallyflow.operators.joins import broadcast_if_small, join_dimension, unmatched_records
+from tallyflow.operators.joins import join_dimension, unmatched_records
 from tallyflow.plans.common import (
     BUCKET_SQL,
     EMPLOYEE_EVENTS_SQL,
@@ -188,7 +188,7 @@ def dept_salary_rollup_backfill(spark: SparkSession, data_dir: str, width: int =
     backfills; returns that table.
     """
     run = run_folder(spark, "dept_salary_rollup_backfill")
-    name = result_table or table_name("rollup_backfill")
+    name = result_table or "dept_salary_rollup_backfill"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format("parquet").option("path", f"{run}/table").saveAsTable(name)
@@ -301,22 +301,28 @@ def graceful_stop(spark: SparkSession, data_dir: str, width: int = 300, files_pe
     return current_from_changelog(log, TOTAL_KEYS, ["dno", "bucket", "total"])
 
 
-def bucket_anomaly_flags(spark: SparkSession, data_dir: str, width: int = 300, threshold: float = 3.0) -> DataFrame:
+def bucket_anomaly_flags(spark: SparkSession, data_dir: str, width: int = 300, threshold: float = 3.0, min_history: int = 5) -> DataFrame:
     """Flag department buckets whose total departs from the department's norm.
 
-    The baseline of a department is the mean and standard deviation of its
-    bucket totals over its whole history (one grouped aggregate, joined back
-    by department). A bucket is flagged when its total lies more than
-    ``threshold`` standard deviations from the mean. Buckets with an
-    unreadable time or no readable salary are not scored.
+    The baseline of a bucket is the mean and standard deviation of the
+    department's earlier buckets, so neither the bucket itself nor later ones
+    blur it. A bucket is flagged when its total lies more than ``threshold``
+    standard deviations from the mean. The first ``min_history`` buckets have
+    no score. Buckets with an unreadable time or no readable salary are left
+    out. The windows run over bucket totals, never over records.
     """
     totals = dept_salary_rollup_batch(spark, data_dir, width).where(F.col("bucket").isNotNull() & F.col("total").isNotNull())
-    stats = totals.groupBy("dno").agg(
-        F.count(F.lit(1)).alias("buckets"),
-        F.avg("total").alias("baseline_mean"),
-        F.stddev_samp("total").alias("baseline_stddev"),
+    return flag_anomalies(totals, threshold, min_history)
+
+
+def flag_anomalies(totals: DataFrame, threshold: float = 3.0, min_history: int = 5) -> DataFrame:
+    """Score bucket totals (dno, bucket, total) against each department's earlier ones."""
+    earlier = Window.partitionBy("dno").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.count(F.lit(1)).over(earlier) >= min_history
+    based = totals.withColumns(
+        {"baseline_mean": F.when(known, F.avg("total").over(earlier)), "baseline_stddev": F.when(known, F.stddev_samp("total").over(earlier))}
     )
-    scored = totals.join(broadcast_if_small(stats), "dno").withColumn(
+    scored = based.withColumn(
         "z_score",
         F.when(F.col("baseline_stddev") > 0, (F.col("total") - F.col("baseline_mean")) / F.col("baseline_stddev")),
     )
