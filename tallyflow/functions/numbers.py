@@ -17,8 +17,10 @@ def _col(c: Column | str) -> Column:
 
 def to_double(text: Column | str) -> Column:
     """Text read as a double: outer white space ignored, sign, fraction,
-    exponent, NaN and Infinity accepted; anything else is NULL."""
-    return _col(text).try_cast("double")
+    exponent, NaN and Infinity accepted; anything else is NULL. So are the
+    forms of program text that a cast would take: ``10d``, ``10f``, ``0x1p3``."""
+    t = _col(text)
+    return F.when(~t.rlike(r"[0-9.][dDfF]\s*$|0[xX]"), t.try_cast("double"))
 
 
 # A whole number as the classic lenient integer cast reads it: optional

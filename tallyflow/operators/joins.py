@@ -24,11 +24,7 @@ def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> D
     Beyond it the join stays a shuffle join, which adaptive execution may
     still turn into a broadcast once real sizes are known.
     """
-    try:
-        size = estimated_bytes(df)
-    except Exception:
-        return df
-    return F.broadcast(df) if size <= limit else df
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 # Stands for "no key": outside every int and smaller key type, so it never

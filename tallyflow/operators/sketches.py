@@ -11,21 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Spark's limit on the items that one frequent-items sketch tracks.
+MOST_TRACKED = 1_000_000
+
+
 def heavy_hitters(df: DataFrame, item: Column, min_share: float = 0.01, tolerance: float = 0.001, max_tracked: int = 16384) -> DataFrame:
     """Items whose share of all rows is at least ``min_share`` (approximately).
 
-    A frequent-items sketch tracking ``max_tracked`` items estimates counts
+    A frequent-items sketch tracking at least ``max_tracked`` items, and twice
+    as many as can have such a share, estimates counts
     within a small fraction of the row count; every item with a true share
     of ``min_share`` or more is reported, none with a share below
     ``min_share - tolerance``. NULL items are not counted, but their rows
     count towards the total.
     """
     k = max(1, int(math.ceil(1.0 / max(min_share - tolerance, 1e-9))))
-    k = min(k, max_tracked)
+    tracked = max(max_tracked, 2 * k)
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"min_share - tolerance is too small: {k} items may pass, and a sketch tracks {MOST_TRACKED // 2} safely")
     cut = min_share - tolerance / 2.0
     staged = df.select(item.alias("__item"))
     sk = staged.agg(
-        F.expr(f"approx_top_k(__item, {k}, {int(max_tracked)}) FILTER (WHERE __item IS NOT NULL)").alias("top"),
+        F.expr(f"approx_top_k(__item, {k}, {tracked}) FILTER (WHERE __item IS NOT NULL)").alias("top"),
         F.count(F.lit(1)).alias("n"),
     )
     exploded = sk.select(F.explode("top").alias("t"), "n").select(

@@ -43,7 +43,7 @@ def upsert_rows(
     """
     cols = list(df.columns)
     key_cols = list(keys)
-    where = " AND ".join(f"{k} = {placeholder}" for k in key_cols)
+    where = " AND ".join(f"({k} = {placeholder} OR ({k} IS NULL AND {placeholder} IS NULL))" for k in key_cols)
     delete_sql = f"DELETE FROM {table} WHERE {where}"
     insert_sql = f"INSERT INTO {table} ({', '.join(cols)}) VALUES ({', '.join(placeholder for _ in cols)})"
     key_idx = [cols.index(k) for k in key_cols]
@@ -55,7 +55,7 @@ def upsert_rows(
             pending: list[tuple] = []
 
             def flush() -> None:
-                cur.executemany(delete_sql, [tuple(r[i] for i in key_idx) for r in pending])
+                cur.executemany(delete_sql, [tuple(r[i] for i in key_idx for _ in range(2)) for r in pending])
                 cur.executemany(insert_sql, pending)
                 conn.commit()
 

@@ -31,7 +31,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-tests-"))
     yield session
 
 
