@@ -29,10 +29,10 @@ from tallyflow.operators.quality import RuleSet, load_rule_set
 from tallyflow.plans.common import DEPARTMENTS, EMPLOYEE_EVENTS_SQL, MESSAGES, PARSED_MESSAGES_SQL, WHOLE_NUMBER_SQL
 from tallyflow.sinks.files import write_files
 from tallyflow.sinks.keyvalue import FileKeyValueStore, write_key_value
-from tallyflow.sinks.tables import create_table_if_absent
+from tallyflow.sinks.tables import create_table_if_absent, insert_batch_partition
 from tallyflow.sources.tables import dataset_path, load
 from tallyflow.sources.topics import payload_text, read_message_files
-from tallyflow.streaming.changelog import BatchFolderWriter, current_from_changelog, read_changelog
+from tallyflow.streaming.changelog import BATCH_COL, BatchFolderWriter, current_from_changelog, read_changelog
 from tallyflow.streaming.runner import run_until_caught_up
 
 SAVE_TABLE, SAVE_DATABASE, SAVE_KEY_VALUE, SAVE_FILES = 0, 1, 2, 3
@@ -148,7 +148,7 @@ class Sinks:
         if res_table not in self.tables:
             name = table_name(res_table)
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-            create_table_if_absent(self.spark, name, ddl, f"{self.root}/tables/{res_table}")
+            create_table_if_absent(self.spark, name, f"{ddl}, {BATCH_COL} BIGINT", f"{self.root}/tables/{res_table}", partitioned_by=BATCH_COL)
             self.tables[res_table] = name
         return self.tables[res_table]
 
@@ -167,7 +167,7 @@ class Sinks:
             return {**record, "sink": "view", "target": target, "delivered": True}
         if code == SAVE_TABLE:
             name = self.table_for(target, df)
-            df.write.insertInto(name)
+            insert_batch_partition(df, name, {BATCH_COL: int(batch_id)})
             return {**record, "sink": "table", "target": name, "delivered": True}
         if code == SAVE_FILES:
             path = f"{self.files_path(target)}/batch_id={int(batch_id)}"
@@ -175,8 +175,7 @@ class Sinks:
             return {**record, "sink": "files", "target": path, "delivered": True}
         if code == SAVE_KEY_VALUE:
             store = self.store_for(target)
-            key, value = df.columns[0], df.columns[-1]
-            write_key_value(df, [key], value, store, batch_id)
+            write_key_value(df, df.columns[:-1], df.columns[-1], store, batch_id)
             return {**record, "sink": "key_value", "target": store.folder, "delivered": True}
         if code == SAVE_DATABASE:
             if self.database is None:
@@ -186,6 +185,22 @@ class Sinks:
         raise ValueError(f"unknown save code {code}")
 
 
+    def current_totals(self, running: DataFrame, step: SqlStep) -> DataFrame | None:
+        """What the step's sink holds now of a running aggregate, one row per
+        key; None for a sink that cannot be read back here.
+
+        The last column is the total and the others are its key.
+        """
+        target, keys = step.res_table or f"step_{step.id}_{step.position}", running.columns[:-1]
+        if step.save_type == SAVE_TABLE:
+            name = self.table_for(target, running)
+            self.spark.catalog.refreshTable(name)
+            return current_from_changelog(self.spark.table(name), keys, running.columns)
+        if step.save_type == SAVE_KEY_VALUE:
+            return self.store_for(target).read(self.spark, keys, running.columns[-1], running.schema[-1].dataType.simpleString())
+        return None
+
+
 def route_results(results: list[tuple[SqlStep, DataFrame]], sinks: Sinks, batch_id: int = 0) -> list[dict]:
     """Deliver every step's result by its save code."""
     return [sinks.deliver(df, step, batch_id) for step, df in results]
@@ -341,6 +356,9 @@ def configured_stream_job(spark: SparkSession, data_dir: str, task_id: int = 1,
             sinks.deliver(batch, step, batch_id)
 
         run_until_caught_up(running.writeStream.outputMode("update").foreachBatch(deliver), f"{run}/checkpoint")
+        held = sinks.current_totals(running, step)
+        if held is not None:
+            return held
         out_cols = list(running.columns)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in running.schema.fields)
         log = read_changelog(session, f"{run}/changelog", ddl)
@@ -360,6 +378,52 @@ def configured_stream_job(spark: SparkSession, data_dir: str, task_id: int = 1,
     return session.read.parquet(f"{run}/last").drop("query_id", "batch_id")
 
 
+def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, task_ids: tuple[int, ...] = (3, 4)) -> DataFrame:
+    """Run per-batch tasks as streams and account for all that they deliver.
+
+    Each task reads its connection's topics from ``messages_path``, one file
+    per micro-batch, and runs its SQL steps afresh on every batch's clean
+    records. Every result with a save code goes to its sink, and its rows are
+    counted in a folder of the batch's own, which a replay overwrites.
+    Returns task_id, res_table, dno, ename and records over all batches:
+    the sum of a step's counts, or its number of rows if it counts nothing.
+    """
+    from tallyflow.operators.quality import clean_side
+    from tallyflow.plans.validation import quarantine_stream, validated_messages
+
+    session = sql_session(spark)
+    run = run_folder(spark, "configured_batches")
+    load(session, data_dir, DEPARTMENTS).createOrReplaceTempView(DEPARTMENTS)
+    for task_id in task_ids:
+        p = load_pipeline(session, data_dir, task_id)
+        root = f"{run}/task_{task_id}"
+        sinks = Sinks(session, f"{root}/results")
+
+        def source() -> DataFrame:
+            messages = read_message_files(session, messages_path, stream=True, max_files_per_trigger=1)
+            return messages.where(F.col("topic").isin(list(p.connection.topics))) if p.connection else messages
+
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            batch.createOrReplaceTempView(p.rules.temp_view)
+            results = [(step, df) for step, df in run_sql_chain(batch.sparkSession, p.steps) if step.save_type is not None]
+            route_results(results, sinks, batch_id)
+            for step, df in results:
+                counts = df.columns[-1] if df.schema[-1].dataType.typeName() == "long" else None
+                rows = df.select(
+                    F.col("dno").cast("string").alias("dno"),
+                    (F.col("ename") if "ename" in df.columns else F.lit(None)).cast("string").alias("ename"),
+                    (F.col(counts) if counts else F.lit(1)).cast("bigint").alias("records"),
+                )
+                BatchFolderWriter(f"{run}/delivered", f"{task_id}-{step.res_table}")(rows.groupBy("dno", "ename").agg(F.sum("records").alias("records")), batch_id)
+
+        quarantine_stream(source(), p.rules, under(root, p.rules.dirty_save_path or "quarantine"), f"{root}/checkpoint-quarantine")
+        clean = clean_side(validated_messages(source(), p.rules), "text", p.rules.rules, [])
+        run_until_caught_up(clean.writeStream.foreachBatch(deliver), f"{root}/checkpoint")
+    log = read_changelog(session, f"{run}/delivered", "dno STRING, ename STRING, records BIGINT")
+    step = F.split("query_id", "-", 2)
+    return log.groupBy(step[0].cast("int").alias("task_id"), step[1].alias("res_table"), "dno", "ename").agg(F.sum("records").alias("records"))
+
+
 # Reference SQL (DuckDB) for the configured step lists.
 
 DEPT_EVENT_COUNTS_SQL = "WITH " + EMPLOYEE_EVENTS_SQL + "\nSELECT dno, count(*) AS events FROM emp GROUP BY dno"
@@ -367,3 +431,15 @@ DEPT_MEMBER_COUNTS_SQL = (
     "WITH " + PARSED_MESSAGES_SQL + ",\nmembers AS (SELECT f[1] AS dno, f[2] AS ename FROM parsed_messages WHERE len(f) = 2)\n"
     "SELECT d.name AS dno, count(*) AS members FROM members m JOIN departments d ON d.id = " + WHOLE_NUMBER_SQL.format(c="m.dno") + "\nGROUP BY d.name"
 )
+# What tasks 3 and 4 deliver: clean records have one field per rule, each
+# matching its rule's pattern in full.
+CONFIGURED_BATCHES_SQL = "WITH " + PARSED_MESSAGES_SQL + r""",
+rules AS (SELECT t.id AS task_id, c.topic_name, list(r.pattern ORDER BY r.position) AS patterns
+  FROM task_specs t JOIN topic_conns c ON c.id = t.streaming_conf_id JOIN (SELECT DISTINCT * FROM column_rules) r ON r.id = t.streaming_col_id
+  WHERE t.id IN (3, 4) GROUP BY ALL),
+clean AS (SELECT task_id, f FROM parsed_messages m JOIN rules ON list_contains(string_split(topic_name, ','), m.topic)
+  WHERE len(f) = len(patterns) AND len(list_filter(range(1, len(f) + 1), lambda i: NOT regexp_full_match(f[i], patterns[i]))) = 0),
+named AS (SELECT d.name AS dno, f[2] AS ename FROM clean JOIN departments d ON d.id = """ + WHOLE_NUMBER_SQL.format(c="f[1]") + r""" WHERE task_id = 3)
+SELECT 3 AS task_id, 'dept_member_rows' AS res_table, dno, ename, count(*) AS records FROM named GROUP BY ALL
+UNION ALL SELECT 3, 'dept_member_counts', dno, NULL, count(*) FROM named GROUP BY ALL
+UNION ALL SELECT 4, 'dept_event_counts', f[5], NULL, count(*) FROM clean WHERE task_id = 4 GROUP BY ALL"""
