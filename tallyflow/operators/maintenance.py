@@ -30,13 +30,13 @@ def compact_table(spark: SparkSession, source: str, target: str, files: int = 1,
     return spark.table(target)
 
 
-def files_per_partition(df: DataFrame, partition_cols: Sequence[str], target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
+def files_per_partition(spark: SparkSession, path: str, partition_cols: Sequence[str], target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Per table partition, the file count that keeps files near
     ``target_bytes``: its on-disk size divided by the target, rounded up.
 
-    Sizes come from the scan's file metadata, one row per source file.
+    Sizes come from the file listing, one row per file; no file is opened.
     """
-    files = df.select(*partition_cols, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).distinct()
+    files = spark.read.format("binaryFile").load(path).select(*partition_cols, F.col("length").alias("s"))
     return files.groupBy(*partition_cols).agg(
         F.greatest(F.lit(1), F.ceil(F.sum("s") / F.lit(float(target_bytes)))).cast("int").alias("__files")
     )
@@ -59,7 +59,7 @@ def compact_partitions(
     """
     src = spark.read.format(fmt).load(source_path)
     cols = list(partition_cols)
-    sizes = broadcast_if_small(files_per_partition(src, cols, target_bytes))
+    sizes = broadcast_if_small(files_per_partition(spark, source_path, cols, target_bytes))
     data_cols = [c for c in src.columns if c not in cols]
     bucketed = src.join(sizes, cols).withColumn("__bucket", F.pmod(F.xxhash64(*data_cols), F.col("__files")))
     out = bucketed.repartition(*[F.col(c) for c in cols], F.col("__bucket")).drop("__files", "__bucket")

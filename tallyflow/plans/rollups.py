@@ -9,7 +9,7 @@ guarantees; each returns the final totals it delivered.
 
 from __future__ import annotations
 
-import time
+import threading
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ from tallyflow.streaming.changelog import (
     current_from_changelog,
     read_changelog,
 )
-from tallyflow.streaming.runner import run_until_caught_up, start, stop_gracefully
+from tallyflow.streaming.runner import StoppableSink, run_until_caught_up, start
 
 TOTALS_SCHEMA = "dno STRING, bucket STRING, total DOUBLE"
 TOTALS_COLUMNS = [("dno", "string"), ("bucket", "string"), ("total", "float64")]
@@ -276,8 +276,8 @@ def rollup_watermarked(
 def graceful_stop(spark: SparkSession, data_dir: str, width: int = 300, files_per_trigger: int = 1, messages_path: str | None = None) -> DataFrame:
     """Stop a running rollup between batches, restart it, and finish.
 
-    The first run is stopped as soon as one batch has committed, waiting
-    for the batch in flight; the second run resumes from the checkpoint.
+    The first run is stopped once its first batch has been written, with the
+    rest of the backlog unread; the second run resumes from the checkpoint.
     The delivered totals equal an uninterrupted run.
     """
     from tallyflow.sources.topics import read_message_files
@@ -291,11 +291,17 @@ def graceful_stop(spark: SparkSession, data_dir: str, width: int = 300, files_pe
         return department_bucket_totals(read_message_files(spark, path, True, files_per_trigger), dim, width)
 
     sink = BatchFolderWriter(f"{run}/changelog", query_id="rollup")
-    q = start(totals().writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint", every="1 second")
-    deadline = time.monotonic() + 120
-    while q.isActive and q.lastProgress is None and time.monotonic() < deadline:
-        time.sleep(0.2)
-    stop_gracefully(q)
+    written = threading.Event()
+
+    def first(batch: DataFrame, batch_id: int) -> None:
+        sink(batch, batch_id)
+        written.set()
+
+    stoppable = StoppableSink(first)
+    q = start(totals().writeStream.outputMode("update").foreachBatch(stoppable), f"{run}/checkpoint", every=None)
+    while q.isActive and not written.wait(0.2):
+        pass
+    stoppable.stop(q)
     run_until_caught_up(totals().writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint")
     log = read_changelog(spark, f"{run}/changelog", TOTALS_SCHEMA)
     return current_from_changelog(log, TOTAL_KEYS, ["dno", "bucket", "total"])

@@ -7,6 +7,9 @@ committed positions and lag.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,6 @@ from tallyflow.config import run_folder
 from tallyflow.functions.records import decode_utf8, field_count, is_valid_utf8
 from tallyflow.functions.times import floor_timestamp
 from tallyflow.operators import offsets as ops
-from tallyflow.operators.joins import broadcast_if_small
 from tallyflow.operators.latest import latest_per_key
 from tallyflow.operators.sketches import heavy_hitters
 from tallyflow.plans.common import PARSED_MESSAGES_SQL, messages_batch, messages_stream
@@ -160,9 +162,11 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group: str = "audit-
     :func:`tallyflow.sources.topics.starting_offsets_json`).
     """
     starts = ops.start_positions(messages_batch(spark, data_dir), _commits(spark, data_dir), group)
-    s = broadcast_if_small(starts.select("topic", "partition", F.col("offset").alias("__start")))
-    stream = messages_stream(spark, data_dir)
-    unread = stream.join(s, ["topic", "partition"]).where(F.col("offset") >= F.col("__start"))
+    # one position per topic partition: as a filter they reach the scan, and no message is shuffled
+    unread_from = [
+        (F.col("topic") == s["topic"]) & (F.col("partition") == s["partition"]) & (F.col("offset") >= s["offset"]) for s in starts.collect()
+    ]
+    unread = messages_stream(spark, data_dir).where(reduce(or_, unread_from, F.lit(False)))
     run = run_folder(spark, "resume_from_commits")
     run_until_caught_up(decode_payloads(unread).writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint")
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{run}/out")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -48,25 +50,39 @@ def run_until_caught_up(
     return q
 
 
-def stop_gracefully(query: StreamingQuery, timeout: float = 60.0, poll: float = 0.1) -> bool:
-    """Stop a query once the micro-batch in flight has finished.
+class StreamStopped(Exception):
+    """Ends a stream on request, before a batch has done any work."""
 
-    Waits up to ``timeout`` seconds for the running trigger to complete, so
-    its output and its commit are both written; returns whether the stop
-    came between batches. A batch interrupted anyway is replayed from the
-    checkpoint on restart, and replay-safe sinks absorb the repeat.
+
+class StoppableSink:
+    """A ``foreachBatch`` callback that can stop its query between batches.
+
+    Once a stop is asked for, the batch in flight finishes and commits. The
+    next batch is refused before it does any work, which ends the query. So
+    even a stream that never idles is not interrupted at work, however long
+    a batch takes. The refused batch runs after a restart.
     """
-    deadline = time.monotonic() + timeout
-    clean = False
-    while time.monotonic() < deadline:
-        if not query.isActive:
-            return True
-        if not query.status.get("isTriggerActive", False):
-            clean = True
-            break
-        time.sleep(poll)
-    query.stop()
-    return clean
+
+    def __init__(self, sink: Callable[[DataFrame, int], None]) -> None:
+        self.sink = sink
+        self.stopping = False
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.stopping:
+            raise StreamStopped(f"stopped before batch {batch_id}")
+        self.sink(batch, batch_id)
+
+    def stop(self, query: StreamingQuery, poll: float = 0.1) -> None:
+        """Stop the query after the batch in flight; returns when it has ended."""
+        self.stopping = True
+        while query.isActive:
+            status = query.status
+            if not status["isTriggerActive"] and not status["isDataAvailable"]:
+                query.stop()
+            time.sleep(poll)
+        error = query.exception()
+        if error is not None and StreamStopped.__name__ not in str(error):
+            raise error
 
 
 def batches_run(query: StreamingQuery) -> list[dict]:

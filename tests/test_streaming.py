@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from tallyflow.sinks.rows import EpochFileRowWriter, read_epoch_rows
 from tallyflow.sources.topics import read_message_files
 from tallyflow.streaming.changelog import BatchFolderWriter, current_from_changelog, read_changelog
 from tallyflow.streaming.merge import KeyedSnapshotTable
-from tallyflow.streaming.runner import run_until_caught_up
+from tallyflow.streaming.runner import StoppableSink, run_until_caught_up, start
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -120,3 +122,25 @@ def test_keyed_snapshot_merge_is_replay_safe_and_order_based(spark, scratch):
     table.merge(b1, 1)
     table.merge(b1, 1)  # replayed batch
     assert rows_of(table.read(spark)) == [("a", "new", 3), ("b", "x", 5)]
+
+
+def test_stop_between_batches_leaves_the_backlog(spark, scratch):
+    """A stop with a backlog finishes the batch in flight; a restart reads the rest once."""
+    for i in range(5):
+        write_messages(f"{scratch}/in", f"m{i}.parquet", [f"{i}"], first_offset=i)
+    seen: list[int] = []
+    begun = threading.Event()
+
+    def sink(batch, batch_id):
+        begun.set()
+        time.sleep(1)
+        seen.extend(r.offset for r in batch.select("offset").collect())
+
+    stoppable = StoppableSink(sink)
+    source = lambda: read_message_files(spark, f"{scratch}/in", True, 1)
+    query = start(source().writeStream.foreachBatch(stoppable), f"{scratch}/checkpoint", every=None)
+    assert begun.wait(60)
+    stoppable.stop(query)
+    assert len(seen) == 1 and not query.isActive
+    run_until_caught_up(source().writeStream.foreachBatch(sink), f"{scratch}/checkpoint")
+    assert sorted(seen) == list(range(5))
