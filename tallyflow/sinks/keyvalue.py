@@ -56,31 +56,44 @@ def write_key_value(
 
 
 class _FileClient:
+    """Writes puts to one file as they come, holding ``ROWS`` of them at most."""
+
+    ROWS = 50_000
+
     def __init__(self, folder: str, batch_id: int, partition_id: int) -> None:
         self.fs, root = _arrow_fs(folder)
         self.dir = f"{root}/batch_id={batch_id}"
         self.final = f"{self.dir}/part-{partition_id:05d}.parquet"
         self.tmp = f"{self.dir}/.tmp-{partition_id:05d}-{uuid.uuid4().hex}.parquet"
-        self.keys: list[tuple] = []
-        self.values: list = []
-        self.seq: list[int] = []
+        self.pending: list[tuple] = []
+        self.written = 0
+        self.writer = None
 
     def put_many(self, items) -> None:
-        for k, v in items:
-            self.keys.append(k)
-            self.values.append(v)
-            self.seq.append(len(self.seq))
+        self.pending.extend(items)
+        if len(self.pending) >= self.ROWS:
+            self._write()
 
-    def close(self) -> None:
+    def _write(self) -> None:
         import pyarrow as pa
         import pyarrow.parquet as pq
 
-        width = len(self.keys[0]) if self.keys else 0
-        cols = {f"k{i}": pa.array([k[i] for k in self.keys], type=pa.string()) for i in range(width)}
-        cols["v"] = pa.array([None if v is None else str(v) for v in self.values], type=pa.string())
-        cols["seq"] = pa.array(self.seq, type=pa.int64())
-        self.fs.create_dir(self.dir, recursive=True)
-        pq.write_table(pa.table(cols), self.tmp, filesystem=self.fs)
+        width = len(self.pending[0][0]) if self.pending else 0
+        cols = {f"k{i}": pa.array([k[i] for k, _ in self.pending], type=pa.string()) for i in range(width)}
+        cols["v"] = pa.array([None if v is None else str(v) for _, v in self.pending], type=pa.string())
+        cols["seq"] = pa.array(range(self.written, self.written + len(self.pending)), type=pa.int64())
+        table = pa.table(cols)
+        if self.writer is None:
+            self.fs.create_dir(self.dir, recursive=True)
+            self.writer = pq.ParquetWriter(self.tmp, table.schema, filesystem=self.fs)
+        self.writer.write_table(table)
+        self.written += len(self.pending)
+        self.pending = []
+
+    def close(self) -> None:
+        if self.pending or self.writer is None:
+            self._write()
+        self.writer.close()
         self.fs.move(self.tmp, self.final)
 
 

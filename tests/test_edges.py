@@ -10,6 +10,7 @@ from tallyflow.functions.numbers import to_double
 from tallyflow.operators.sketches import heavy_hitters
 from tallyflow.plans.rollups import flag_anomalies
 from tallyflow.plans.textloads import load_text_table
+from tallyflow.sinks.keyvalue import FileKeyValueStore, write_key_value
 
 
 def test_text_load_keeps_white_space_and_blank_lines(spark, scratch):
@@ -42,3 +43,13 @@ def test_sketch_refuses_shares_that_it_cannot_track(spark):
     assert heavy_hitters(rows, F.col("k"), 0.2, 0.01).count() == 4
     with pytest.raises(ValueError):
         heavy_hitters(rows, F.col("k"), 1e-7, 1e-8)
+
+
+def test_key_value_store_keeps_the_newest_put_by_full_key(spark, scratch):
+    store = FileKeyValueStore(f"{scratch}/kv")
+    columns = "dno string, bucket string, total double"
+    write_key_value(spark.createDataFrame([("1", "a", 1.0), ("1", "b", 2.0), ("2", "a", 3.0)], columns), ["dno", "bucket"], "total", store, 0)
+    for _ in range(2):  # the second time is a replay
+        write_key_value(spark.createDataFrame([("1", "a", 9.0), ("2", "a", None)], columns), ["dno", "bucket"], "total", store, 1)
+    held = store.read(spark, ["dno", "bucket"], "total", "double").collect()
+    assert {tuple(r) for r in held} == {("1", "a", 9.0), ("1", "b", 2.0), ("2", "a", None)}
