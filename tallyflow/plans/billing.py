@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.config import run_folder, table_name
@@ -136,6 +136,43 @@ def billing_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def settle_providers(records: DataFrame) -> DataFrame:
+    """What is due to each provider per month, and what must be refunded.
+
+    Equal rows count once. A charge is a successful row with a price above
+    zero. An order's earliest charge is due; its other charges are repeats.
+    ``month`` is that of the charge, NULL if its time is unreadable.
+
+    Charges are first summed per order, provider and month, so an order with
+    very many rows reaches the choice of its earliest charge as a few sums.
+    """
+    priced = records.distinct().withColumn("amount", to_major_units("realdeductprice"))
+    charges = priced.where((F.col("return_code") == SUCCESS_CODE) & (F.col("amount") > 0) & ~F.isnan("amount"))
+    place = [part for c in ("request_time", "trace_unique_id", "amount", "sp_id") for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    month = F.substring(utc_date(_request_seconds()).cast("string"), 1, 7)
+    sums = charges.groupBy("order_id", "sp_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("charged"), F.min(F.struct(*place)).alias("first")
+    )
+    is_due = F.col("first") == F.min("first").over(Window.partitionBy("order_id"))
+    due = F.when(F.col("is_due"), F.col("first.amount")).otherwise(0.0)
+    repeats = F.col("charges") - F.col("is_due").cast("bigint")
+    return (
+        sums.withColumn("is_due", is_due)
+        .groupBy("sp_id", "month")
+        .agg(
+            F.sum(F.col("is_due").cast("bigint")).alias("orders"),
+            F.sum(due).alias("due"),
+            F.sum(repeats).alias("repeats"),
+            F.sum(F.when(repeats > 0, F.col("charged") - due).otherwise(0.0)).alias("refund"),
+        )
+    )
+
+
+def provider_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly settlement per service provider over the whole extract."""
+    return settle_providers(billing_records(spark, data_dir))
+
+
 def parquet_publish_attach(spark: SparkSession, data_dir: str, path: str | None = None, view: str = "billing_shared") -> DataFrame:
     """Publish the extract as compressed Parquet at a new shared path, then
     attach it as a view from a separate session and read it back.
@@ -176,3 +213,11 @@ BILLING_DUPLICATE_ORDERS_SQL = """
 WITH d AS (SELECT *, count(*) AS copies FROM billing_records GROUP BY ALL)
 SELECT order_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows, count(DISTINCT return_code) AS outcomes
 FROM d GROUP BY order_id HAVING sum(copies) > 1"""
+PROVIDER_SETTLEMENT_SQL = f"""
+WITH charges AS (
+  SELECT sp_id, order_id, strftime({_REQUEST_TS}, '%Y-%m') AS month, {_AMOUNT} AS amount,
+         row_number() OVER (PARTITION BY order_id ORDER BY request_time, trace_unique_id NULLS LAST, {_AMOUNT}, sp_id NULLS LAST) AS place
+  FROM (SELECT DISTINCT * FROM billing_records) WHERE return_code = '0' AND {_AMOUNT} > 0)
+SELECT sp_id, month, count(*) FILTER (WHERE place = 1) AS orders, coalesce(sum(amount) FILTER (WHERE place = 1), 0) AS due,
+       count(*) FILTER (WHERE place > 1) AS repeats, coalesce(sum(amount) FILTER (WHERE place > 1), 0) AS refund
+FROM charges GROUP BY 1, 2"""

@@ -7,14 +7,15 @@ are groups of their own).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.config import run_folder
-from tallyflow.functions.numbers import to_double
+from tallyflow.functions.numbers import to_double, whole_number
 from tallyflow.functions.times import epoch_seconds, lateness_seconds, utc_date
+from tallyflow.operators.latest import latest_per_key
 from tallyflow.operators.sketches import distinct_estimate, quantiles
-from tallyflow.plans.common import EMPLOYEE_EVENTS_SQL, EPOCH_SQL, employee_events, messages_batch, messages_stream
+from tallyflow.plans.common import EMPLOYEE_EVENTS_SQL, EPOCH_SQL, WHOLE_NUMBER_SQL, employee_events, messages_batch, messages_stream
 from tallyflow.streaming.merge import KeyedSnapshotTable
 from tallyflow.streaming.runner import run_until_caught_up
 
@@ -58,6 +59,52 @@ def late_event_report(spark: SparkSession, data_dir: str, threshold_seconds: int
     )
 
 
+def department_periods(events: DataFrame) -> DataFrame:
+    """Periods that each employee spent in a department.
+
+    Takes employee events with their position and broker time. Of an
+    employee's records for the same event time the newest counts; records
+    with an unreadable time or department are left out. Returns eno,
+    department, valid_from and valid_to, which is NULL for the last period.
+
+    One employee may own a large share of all events, so only the records of
+    one employee and day are sorted together. Days are then joined up by a
+    summary of one row each.
+    """
+    position = ["timestamp", "topic", "partition", "offset"]
+    # as a generated row, the values are read once; a plain filter on them would be pushed down and read them again
+    at = epoch_seconds("hdate")
+    values = F.struct("eno", utc_date(at).alias("day"), at.alias("at"), whole_number("dno").alias("department"))
+    read = events.select(*position, F.inline(F.array(values))).dropna(subset=["eno", "day", "at", "department"])
+    moves = latest_per_key(read, ["eno", "day", "at"], position, columns=["department"])
+
+    in_day = Window.partitionBy("eno", "day").orderBy("at")
+    moves = moves.withColumn("before", F.lag("department").over(in_day))
+    changes = moves.where(F.col("before").isNull() | (F.col("before") != F.col("department")))
+
+    # the first record of a day starts a period only if the day before ended in another department
+    days = changes.groupBy("eno", "day").agg(
+        F.min_by("department", "at").alias("opens"),
+        F.max_by("department", "at").alias("closes"),
+        F.min("at").alias("first_at"),
+        F.min(F.when(F.col("before").isNotNull(), F.col("at"))).alias("first_change"),
+    )
+    by_day = Window.partitionBy("eno").orderBy("day")
+    goes_on = F.coalesce(F.lag("closes").over(by_day) == F.col("opens"), F.lit(False))
+    days = days.withColumn("goes_on", goes_on).withColumn("starts", F.when(F.col("goes_on"), F.col("first_change")).otherwise(F.col("first_at")))
+    later = Window.partitionBy("eno").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("eno", "day", "goes_on", F.last("starts", ignorenulls=True).over(later).alias("next_day_starts"))
+
+    starts = changes.join(days, ["eno", "day"]).where(F.col("before").isNotNull() | ~F.col("goes_on"))
+    ends = F.coalesce(F.lead("at").over(in_day), F.col("next_day_starts"))
+    return starts.select("eno", "department", F.timestamp_seconds("at").alias("valid_from"), F.timestamp_seconds(ends).alias("valid_to"))
+
+
+def employee_department_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's departments over time, from the whole event feed."""
+    return department_periods(employee_events(messages_batch(spark, data_dir), keep=["timestamp", "topic", "partition", "offset"]))
+
+
 EMPLOYEE_STATE_SCHEMA = "eno STRING, ename STRING, hdate STRING, sal STRING, dno STRING, updated_at TIMESTAMP"
 
 
@@ -102,3 +149,12 @@ EMPLOYEE_STATE_MERGE_SQL = (
     "  SELECT *, row_number() OVER (PARTITION BY eno ORDER BY \"timestamp\" DESC, topic DESC, \"partition\" DESC, \"offset\" DESC) AS rn FROM emp)\n"
     "WHERE rn = 1"
 )
+EMPLOYEE_DEPARTMENT_HISTORY_SQL = (
+    "WITH " + EMPLOYEE_EVENTS_SQL + ",\n"
+    "r AS (SELECT *, " + EPOCH_SQL.format(c="hdate") + " AS secs, " + WHOLE_NUMBER_SQL.format(c="dno") + " AS department FROM emp),\n"
+    "n AS (SELECT * FROM r WHERE secs IS NOT NULL AND department IS NOT NULL\n"
+    "      QUALIFY row_number() OVER (PARTITION BY eno, secs ORDER BY \"timestamp\" DESC, topic DESC, \"partition\" DESC, \"offset\" DESC) = 1),\n"
+    "s AS (SELECT * FROM n QUALIFY department IS DISTINCT FROM lag(department) OVER (PARTITION BY eno ORDER BY secs))\n"
+    "SELECT eno, department, make_timestamp(secs * 1000000) AS valid_from,\n"
+    "       make_timestamp(lead(secs) OVER (PARTITION BY eno ORDER BY secs) * 1000000) AS valid_to FROM s"
+)
