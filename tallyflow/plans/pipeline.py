@@ -17,7 +17,7 @@ task runs the whole chain on every micro-batch.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +26,18 @@ from pyspark.sql import functions as F
 from tallyflow.config import run_folder, table_name, under
 from tallyflow.functions.records import bind_fields, split_fields
 from tallyflow.operators.quality import RuleSet, load_rule_set
-from tallyflow.plans.common import DEPARTMENTS, EMPLOYEE_EVENTS_SQL, MESSAGES, PARSED_MESSAGES_SQL, WHOLE_NUMBER_SQL
+from tallyflow.plans.common import BUCKET_SQL, DEPARTMENTS, EMPLOYEE_EVENTS_SQL, MESSAGES, PARSED_MESSAGES_SQL, WHOLE_NUMBER_SQL
 from tallyflow.sinks.files import write_files
 from tallyflow.sinks.keyvalue import FileKeyValueStore, write_key_value
 from tallyflow.sinks.tables import create_table_if_absent, insert_batch_partition
-from tallyflow.sources.tables import dataset_path, load
-from tallyflow.sources.topics import payload_text, read_message_files
+from tallyflow.sources.tables import dataset_path, load, register_lookups
+from tallyflow.sources.topics import payload_text, read_message_files, read_topic
 from tallyflow.streaming.changelog import BATCH_COL, BatchFolderWriter, current_from_changelog, read_changelog
 from tallyflow.streaming.runner import run_until_caught_up
 
+# Lookup tables that configured SQL reads by name, unless a job names others.
+LOOKUPS = (DEPARTMENTS,)
+
 SAVE_TABLE, SAVE_DATABASE, SAVE_KEY_VALUE, SAVE_FILES = 0, 1, 2, 3
 SINK_NAMES = {SAVE_TABLE: "table", SAVE_DATABASE: "database", SAVE_KEY_VALUE: "key_value", SAVE_FILES: "files"}
 
@@ -196,6 +199,10 @@ class Sinks:
             name = self.table_for(target, running)
             self.spark.catalog.refreshTable(name)
             return current_from_changelog(self.spark.table(name), keys, running.columns)
+        if step.save_type == SAVE_FILES:
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in running.schema.fields)
+            log = self.spark.read.schema(f"{schema}, {BATCH_COL} BIGINT").format(self.file_format).load(self.files_path(target))
+            return current_from_changelog(log, keys, running.columns)
         if step.save_type == SAVE_KEY_VALUE:
             return self.store_for(target).read(self.spark, keys, running.columns[-1], running.schema[-1].dataType.simpleString())
         return None
@@ -207,7 +214,7 @@ def route_results(results: list[tuple[SqlStep, DataFrame]], sinks: Sinks, batch_
 
 
 def _register_inputs(session: SparkSession, data_dir: str, messages: DataFrame | None, views: Mapping[str, list[str]]) -> None:
-    session.read.parquet(dataset_path(data_dir, DEPARTMENTS)).cache().createOrReplaceTempView(DEPARTMENTS)
+    register_lookups(session, data_dir, LOOKUPS)
     msgs = messages if messages is not None else session.read.parquet(dataset_path(data_dir, MESSAGES))
     for view, names in views.items():
         shape_view(msgs, names).createOrReplaceTempView(view)
@@ -309,73 +316,117 @@ def task_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(F.col("id").cast("int").alias("id"), cols.alias("columns"), stps.alias("steps"), problems.alias("problems"))
 
 
-def configured_stream_job(spark: SparkSession, data_dir: str, task_id: int = 1, storage_root: str | None = None) -> DataFrame:
-    """Run one configured task as a stream, entirely from its metadata.
+def apply_settings(session: SparkSession, connection: Connection | None) -> None:
+    """Apply a connection's ``--conf`` settings, as far as a running session takes them.
 
-    The topic (here its landed copy in ``data_dir``) is validated against
-    the task's column rules; rejected records are quarantined to the rule
-    set's dirty path (or discarded) by a second query; clean records form
-    the rule set's view. ``cumulative`` tasks run their single SQL step as
-    a running aggregate in update mode; ``per_batch`` tasks run the whole
-    chain on each micro-batch. Results are routed by save code. Returns the
-    last step's delivered result: current totals for a cumulative task,
-    all delivered rows for a per-batch one.
+    The others, such as executor memory, are for whoever launches the application.
     """
-    from tallyflow.plans.validation import quarantine_stream, validated_messages
-    from tallyflow.operators.quality import clean_side
+    for name, value in (connection.conf if connection else {}).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+
+
+def topic_stream(session: SparkSession, connection: Connection | None, landed: str | None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The configured topics as a stream: from a landed copy or, without one, from the connection's brokers."""
+    if landed is None:
+        return read_topic(session, connection.servers, connection.topics, group_prefix=connection.app_name)
+    messages = read_message_files(session, landed, True, max_files_per_trigger)
+    return messages.where(F.col("topic").isin(list(connection.topics))) if connection else messages
 
-    session = sql_session(spark)
-    p = load_pipeline(session, data_dir, task_id)
-    run = run_folder(spark, f"configured_stream_job_{task_id}")
-    root = storage_root if storage_root is not None else f"{run}/storage"
-    path = dataset_path(data_dir, MESSAGES)
-    topics = list(p.connection.topics) if p.connection else []
 
-    def source() -> DataFrame:
-        s = read_message_files(session, path, stream=True)
-        return s.where(F.col("topic").isin(topics)) if topics else s
+def run_task(session: SparkSession, p: Pipeline, source: Callable[[], DataFrame], root: str) -> DataFrame:
+    """Run a task until it has caught up with its topics; returns its last step's result.
 
-    dirty_path = under(root, p.rules.dirty_save_path or f"quarantine/{p.rules.temp_view}")
-    quarantine_stream(source(), p.rules, dirty_path, f"{run}/checkpoint-quarantine")
+    One query quarantines rejected records to the rule set's dirty path, or
+    discards them. Another runs the SQL on the clean ones: ``cumulative`` tasks
+    as one running aggregate, whose current totals are returned; ``per_batch``
+    tasks on each micro-batch, whose delivered rows are returned. Checkpoints
+    and results lie below ``root``: a run with the same root goes on where the
+    last one stopped.
+    """
+    from tallyflow.operators.quality import clean_side
+    from tallyflow.plans.validation import quarantine_stream, validated_messages
 
+    view = p.rules.temp_view
+    quarantine_stream(source(), p.rules, under(root, p.rules.dirty_save_path or f"quarantine/{view}"), f"{root}/checkpoint-quarantine")
     clean = clean_side(validated_messages(source(), p.rules), "text", p.rules.rules, [])
-    session.read.parquet(dataset_path(data_dir, DEPARTMENTS)).cache().createOrReplaceTempView(DEPARTMENTS)
     sinks = Sinks(session, f"{root}/results")
+    changelog = BatchFolderWriter(f"{root}/changelog", query_id=f"task{p.task.id}")
 
     if p.task.mode == "cumulative":
-        clean.createOrReplaceTempView(p.rules.temp_view)
         if len(p.steps) != 1:
             raise ValueError("a cumulative task runs exactly one SQL step (one running aggregate)")
+        clean.createOrReplaceTempView(view)
         step = p.steps[0]
         running = session.sql(step.sql)
-        keys = [c for c in running.columns[:-1]]
-        changelog = BatchFolderWriter(f"{run}/changelog", query_id=f"task{task_id}")
+        can_read_back = step.save_type in (SAVE_TABLE, SAVE_KEY_VALUE, SAVE_FILES)
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
-            changelog(batch, batch_id)
             sinks.deliver(batch, step, batch_id)
+            if not can_read_back:
+                changelog(batch, batch_id)
 
-        run_until_caught_up(running.writeStream.outputMode("update").foreachBatch(deliver), f"{run}/checkpoint")
-        held = sinks.current_totals(running, step)
-        if held is not None:
-            return held
-        out_cols = list(running.columns)
+        run_until_caught_up(running.writeStream.outputMode("update").foreachBatch(deliver), f"{root}/checkpoint")
+        if can_read_back:
+            return sinks.current_totals(running, step)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in running.schema.fields)
-        log = read_changelog(session, f"{run}/changelog", ddl)
-        return current_from_changelog(log, keys, out_cols)
-
-    view = p.rules.temp_view
+        return current_from_changelog(read_changelog(session, f"{root}/changelog", ddl), running.columns[:-1], running.columns)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         batch.createOrReplaceTempView(view)
-        results = run_sql_chain(s, p.steps)
+        results = run_sql_chain(batch.sparkSession, p.steps)
         route_results(results, sinks, batch_id)
-        last = results[-1][1]
-        BatchFolderWriter(f"{run}/last", query_id=f"task{task_id}")(last, batch_id)
+        changelog(results[-1][1], batch_id)
 
-    run_until_caught_up(clean.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    return session.read.parquet(f"{run}/last").drop("query_id", "batch_id")
+    run_until_caught_up(clean.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
+    return session.read.parquet(f"{root}/changelog").drop("query_id", BATCH_COL)
+
+
+def configured_stream_job(
+    spark: SparkSession,
+    data_dir: str,
+    task_id: int = 1,
+    storage_root: str | None = None,
+    lookups: Sequence[str] = LOOKUPS,
+    messages_path: str | None = None,
+    from_brokers: bool = False,
+) -> DataFrame:
+    """Run one configured task as a stream, entirely from its metadata.
+
+    Reads the landed copy of the topics in ``data_dir`` or at
+    ``messages_path``, or the connection's own brokers if ``from_brokers``.
+    ``lookups`` are the tables that the task's SQL may join by name.
+    """
+    session = sql_session(spark)
+    p = load_pipeline(session, data_dir, task_id)
+    apply_settings(session, p.connection)
+    register_lookups(session, data_dir, lookups)
+    landed = None if from_brokers else messages_path or dataset_path(data_dir, MESSAGES)
+    root = storage_root or run_folder(spark, f"configured_stream_job_{task_id}")
+    return run_task(session, p, lambda: topic_stream(session, p.connection, landed), root)
+
+
+RUNNING = 1
+
+
+def running_tasks_restart(spark: SparkSession, data_dir: str, storage_root: str | None = None, messages_path: str | None = None) -> DataFrame:
+    """Restart every task marked as running and return the current totals of all.
+
+    Each task has a session and a folder below ``storage_root`` of its own. If
+    the folder holds an earlier run, the task resumes from its positions and
+    totals. Returns task_id, group_key (the first column of the task's
+    result), bucket (its second key, if any) and total (its last column).
+    """
+    root = storage_root or run_folder(spark, "running_tasks_restart")
+    tasks = load(spark, data_dir, "task_specs").where(F.col("process_status") == RUNNING).select("id", "mode").distinct().orderBy("id").collect()
+    totals = spark.createDataFrame([], "task_id INT, group_key STRING, bucket STRING, total DOUBLE")
+    for task in tasks:
+        held = configured_stream_job(spark, data_dir, task.id, f"{root}/task_{task.id}", messages_path=messages_path)
+        if task.mode == "cumulative":
+            key, *bucket, total = held.columns
+            columns = [F.lit(task.id), F.col(key), F.col(bucket[0]) if bucket else F.lit(None).cast("string"), F.col(total).cast("double")]
+            totals = totals.union(held.select(*columns))
+    return totals
 
 
 def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, task_ids: tuple[int, ...] = (3, 4)) -> DataFrame:
@@ -393,15 +444,13 @@ def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, t
 
     session = sql_session(spark)
     run = run_folder(spark, "configured_batches")
-    load(session, data_dir, DEPARTMENTS).createOrReplaceTempView(DEPARTMENTS)
+    register_lookups(session, data_dir, LOOKUPS)
     for task_id in task_ids:
         p = load_pipeline(session, data_dir, task_id)
         root = f"{run}/task_{task_id}"
         sinks = Sinks(session, f"{root}/results")
 
-        def source() -> DataFrame:
-            messages = read_message_files(session, messages_path, stream=True, max_files_per_trigger=1)
-            return messages.where(F.col("topic").isin(list(p.connection.topics))) if p.connection else messages
+        source = lambda: topic_stream(session, p.connection, messages_path, max_files_per_trigger=1)
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             batch.createOrReplaceTempView(p.rules.temp_view)
@@ -443,3 +492,14 @@ named AS (SELECT d.name AS dno, f[2] AS ename FROM clean JOIN departments d ON d
 SELECT 3 AS task_id, 'dept_member_rows' AS res_table, dno, ename, count(*) AS records FROM named GROUP BY ALL
 UNION ALL SELECT 3, 'dept_member_counts', dno, NULL, count(*) FROM named GROUP BY ALL
 UNION ALL SELECT 4, 'dept_event_counts', f[5], NULL, count(*) FROM clean WHERE task_id = 4 GROUP BY ALL"""
+
+# Current totals of the tasks marked as running, with steps 1 and 2.
+RUNNING_TASKS_SQL = "WITH " + PARSED_MESSAGES_SQL + r""",
+rules AS (SELECT t.id AS task_id, c.topic_name, list(r.pattern ORDER BY r.position) AS patterns
+  FROM task_specs t JOIN topic_conns c ON c.id = t.streaming_conf_id JOIN (SELECT DISTINCT * FROM column_rules) r ON r.id = t.streaming_col_id
+  WHERE t.process_status = 1 GROUP BY ALL),
+clean AS (SELECT task_id, f FROM parsed_messages m JOIN rules ON list_contains(string_split(topic_name, ','), m.topic)
+  WHERE len(f) = len(patterns) AND len(list_filter(range(1, len(f) + 1), lambda i: NOT regexp_full_match(f[i], patterns[i]))) = 0)
+SELECT task_id, f[5] AS group_key, """ + BUCKET_SQL.format(c="f[3]", w=300) + r""" AS bucket, sum(try_cast(f[4] AS DOUBLE)) AS total
+FROM clean JOIN departments d ON d.id = """ + WHOLE_NUMBER_SQL.format(c="f[5]") + r""" WHERE task_id = 1 GROUP BY ALL
+UNION ALL SELECT task_id, f[1], NULL, sum(try_cast(f[2] AS DOUBLE)) FROM clean WHERE task_id = 2 GROUP BY ALL"""

@@ -1,9 +1,10 @@
-"""Text-file inputs: folders of lines, read in batch or as a stream."""
+"""File inputs: folders of text lines, and Parquet files as a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -26,6 +27,26 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.text(folder)
 
 
+def _split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) for a folder or a single data file."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return p.getParent().toString(), p.getName()
+    return path, None
+
+
+def read_parquet_stream(spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files as a stream. ``path`` is a folder of files or one file."""
+    folder, name = _split_file_path(spark, path)
+    reader = spark.readStream.schema(schema)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return reader.parquet(folder)
+
+
 def _relative(path: Column, folder: str) -> Column:
     prefix = folder.rstrip("/") + "/"
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30))

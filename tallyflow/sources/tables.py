@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,11 +55,11 @@ def declare_delimited_table(
     return name
 
 
-def register_lookups(spark: SparkSession, tables: Mapping[str, DataFrame], cache: bool = True) -> list[str]:
-    """Register dimension tables as views, cached when they are read by many
-    micro-batches or SQL steps."""
-    names = []
-    for view, df in tables.items():
-        (df.cache() if cache else df).createOrReplaceTempView(view)
-        names.append(view)
-    return names
+def register_lookups(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """Register lookup tables as views, so that configured SQL reads them by name.
+
+    They are not cached: a long-running stream sees each table as it is when
+    a batch starts, and nothing has to be released.
+    """
+    for name in names:
+        load(spark, data_dir, name).createOrReplaceTempView(name)

@@ -13,9 +13,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyflow.functions.records import decode_utf8
+from tallyflow.sources.files import read_parquet_stream
 
 # The row layout of Spark's Kafka source.
 MESSAGE_SCHEMA = (
@@ -58,16 +58,6 @@ def read_topic(
     return reader.load()
 
 
-def _split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    """(folder, file-name filter) for a folder or a single data file."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return p.getParent().toString(), p.getName()
-    return path, None
-
-
 def read_message_files(
     spark: SparkSession,
     path: str,
@@ -79,15 +69,9 @@ def read_message_files(
     ``path`` is a folder of files or one file. As a stream, new files are
     picked up as they land; ``max_files_per_trigger`` bounds each batch.
     """
-    folder, name = _split_file_path(spark, path)
     if not stream:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    reader: DataStreamReader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    return reader.parquet(folder)
+    return read_parquet_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
