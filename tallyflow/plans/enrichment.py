@@ -52,13 +52,10 @@ def dept_member_enrichment(spark: SparkSession, data_dir: str, target: str | Non
     dim_path = dataset_path(data_dir, DEPARTMENTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            dim = batch.sparkSession.read.parquet(dim_path)
-            insert_batch_partition(enrich_members(batch, dim), name, {"query_id": query_id, "batch_id": batch_id})
-            audit(offset_ranges(batch), batch_id)
-        finally:
-            batch.unpersist()
+        # read twice rather than persisted: a first batch may be the whole topic, and the audit needs no payloads
+        dim = batch.sparkSession.read.parquet(dim_path)
+        insert_batch_partition(enrich_members(batch, dim), name, {"query_id": query_id, "batch_id": batch_id})
+        audit(offset_ranges(batch), batch_id)
 
     run_until_caught_up(messages_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(process), f"{run}/checkpoint")
     spark.catalog.refreshTable(name)
