@@ -19,7 +19,7 @@ from tallyflow.operators.aggregates import calendar_sum
 from tallyflow.operators.latest import first_per_key
 from tallyflow.sinks.files import publish_parquet
 from tallyflow.sinks.tables import create_table_if_absent
-from tallyflow.sources.tables import load
+from tallyflow.sources.tables import attach_parquet, load
 
 BILLING = "billing_records"
 
@@ -181,9 +181,7 @@ def parquet_publish_attach(spark: SparkSession, data_dir: str, path: str | None
     """
     target = path or f"{run_folder(spark, 'parquet_publish_attach')}/billing"
     publish_parquet(billing_records(spark, data_dir), target)
-    other = spark.newSession()
-    other.read.parquet(target).createOrReplaceTempView(view)
-    return other.sql(f"SELECT * FROM {view}")
+    return attach_parquet(spark.newSession(), target, view)
 
 
 # Reference SQL (DuckDB) for the billing reports.
