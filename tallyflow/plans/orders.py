@@ -15,7 +15,7 @@ from tallyflow.streaming.runner import run_until_caught_up
 
 LOOKUPS = ("customer", "nation", "region")
 REVENUE_KEYS = ["region", "day"]
-# Runs on Spark as the job's own step and states the expected result elsewhere.
+# The job's SQL step. It is plain enough for other engines, so tests compare results with it.
 REGION_REVENUE_SQL = """
 SELECT r_name AS region, CAST(o_orderdate AS DATE) AS day, count(*) AS orders, sum(o_totalprice) AS revenue
 FROM orders
