@@ -15,9 +15,11 @@ connected links form the groups.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,10 @@ COORDINATES, BAND = 250, 5
 BANDS = 25
 # Sketches estimate a similarity to within this margin (four standard errors).
 MARGIN = 0.1
-# Sketches and texts of one bucket that a task holds at a time.
+# Sketches and texts of one bucket that a task holds in memory; more go to temporary files.
 BUCKET_BYTES = 50_000_000
+# Sketches compared with another in one step.
+COMPARED = 100_000
 # Probabilities that a unit of area gets more than 0, 1, 2 ... darts.
 _MORE = 1 - np.exp(-1) * np.cumsum(1 / np.cumprod(np.concatenate([[1.0], np.arange(1, 16)])))
 
@@ -113,30 +117,52 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similar_groups(sketches: np.ndarray, texts: pa.Array | None = None, similarity: float = SIMILARITY) -> np.ndarray:
+class Pile:
+    """Arrays put end to end. From the second one on they lie in a temporary file."""
+
+    def __init__(self) -> None:
+        self.first: np.ndarray | None = None
+        self.file: IO[bytes] | None = None
+
+    def add(self, values: np.ndarray) -> None:
+        if self.first is None:
+            self.first = values
+            return
+        if self.file is None:
+            self.file = tempfile.TemporaryFile()
+            self.file.write(self.first.tobytes())
+        self.file.write(values.tobytes())
+
+    def whole(self) -> np.ndarray:
+        if self.file is None:
+            return self.first
+        self.file.flush()
+        return np.memmap(self.file, self.first.dtype, "r")
+
+
+def similar_groups(sketches: np.ndarray, sets: tuple[np.ndarray, np.ndarray] | None = None, similarity: float = SIMILARITY) -> np.ndarray:
     """For each member of a bucket, the first member of its group there.
 
     Walks through links from one member at a time and compares it with those
     that no group has yet, so a bucket of like texts takes one comparison each.
-    Without ``texts``, all pairs count that may be similar by their sketches.
-    With them, sketches settle only the clear cases; the others are decided
-    by the shingles themselves.
+    Without ``sets``, all pairs count that may be similar by their sketches.
+    With them, the shingles of all members and where each member's begin,
+    sketches settle only the clear cases; the shingles decide the others.
     """
     # coordinates agree by chance in one of 256 cases, as sketches hold a byte of each
     agreeing = lambda jaccard: (jaccard + (1 - jaccard) / 256) * sketches.shape[1]
     low, sure = agreeing(similarity - MARGIN), agreeing(similarity + MARGIN)
-    if texts is not None:
-        row, elements = shingles(*word_codes(texts))
-        sets = np.split(elements, np.searchsorted(row, np.arange(1, len(texts))))
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
-        matches = (sketches[others] == sketches[one]).sum(1)
+        matches = np.concatenate([(sketches[others[i : i + COMPARED]] == sketches[one]).sum(1) for i in range(0, len(others), COMPARED)])
         near = matches >= low
-        if texts is not None:
+        if sets is not None:
+            elements, bounds = sets
+            own = elements[bounds[one] : bounds[one + 1]]
             for i in np.flatnonzero(near & (matches < sure)):
-                other = sets[others[i]]
-                both = len(np.intersect1d(sets[one], other, assume_unique=True))
-                near[i] = both >= similarity * (len(sets[one]) + len(other) - both)
+                other = elements[bounds[others[i]] : bounds[others[i] + 1]]
+                both = len(np.intersect1d(own, other, assume_unique=True))
+                near[i] = both >= similarity * (len(own) + len(other) - both)
         return near
 
     leader = np.full(len(sketches), -1)
@@ -157,30 +183,41 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from each member of a bucket to the first of its group there.
 
     Rows are bucket, document, sketch and maybe text, in order of buckets.
+    All members of a bucket are compared, however many they are: a text may
+    be similar to any of them without being similar to the first.
     """
-    Member = tuple[int, bytes, str] | tuple[int, bytes]
-
-    def linked(members: list[Member]) -> tuple[list[tuple[int, int]], list[Member]]:
-        ids, sketches, *texts = zip(*members)
-        leader = similar_groups(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1), pa.array(texts[0], pa.large_string()) if texts else None)
-        found = [(ids[i], ids[k]) for i, k in enumerate(leader.tolist()) if i != k]
-        return found, [members[k] for k in np.unique(leader).tolist()]
 
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    out: list[tuple[int, int]] = []
-    for _, bucket in groupby(rows, itemgetter(0)):
-        members: list[Member] = []
-        size = 0
+    def parts(bucket: Iterator[tuple]) -> Iterator[list[tuple]]:
+        members, size = [], 0
         for _, *member in bucket:
             members.append(tuple(member))
             size += sum(map(len, member[1:]))
             if size >= BUCKET_BYTES:
-                # a giant bucket goes on with one member of each group
-                found, members = linked(members)
-                out += found
-                size = 0
-        if len(members) > 1:
-            out += linked(members)[0]
+                yield members
+                members, size = [], 0
+        if members:
+            yield members
+
+    def linked(bucket: Iterator[tuple]) -> list[tuple[int, int]]:
+        ids, sketches, elements, lengths = Pile(), Pile(), Pile(), [np.zeros(1, np.int64)]
+        for members in parts(bucket):
+            docs, signed, *texts = zip(*members)
+            ids.add(np.array(docs, np.int64))
+            sketches.add(np.frombuffer(b"".join(signed), np.uint8))
+            if texts:
+                row, codes = shingles(*word_codes(pa.array(texts[0], pa.large_string())))
+                elements.add(codes)
+                lengths.append(np.bincount(row, minlength=len(docs)))
+        docs = ids.whole()
+        sets = (elements.whole(), np.cumsum(np.concatenate(lengths))) if len(lengths) > 1 else None
+        leader = similar_groups(sketches.whole().reshape(len(docs), -1), sets)
+        others = np.flatnonzero(leader != np.arange(len(leader)))
+        return list(zip(docs[others].tolist(), docs[leader[others]].tolist()))
+
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    out: list[tuple[int, int]] = []
+    for _, bucket in groupby(rows, itemgetter(0)):
+        out += linked(bucket)
         if len(out) > 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)], ["a", "b"])
             out = []

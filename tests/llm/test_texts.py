@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,20 @@ def test_groups_match_brute_force(spark, docs, empty):
     assert neardup.near_duplicates(spark, empty).count() == 0
 
 
+@pytest.mark.parametrize("room", [1, 2_000, 50_000_000])
+def test_chain_of_similar_texts_stays_linked_in_a_bucket_of_any_size(monkeypatch, room):
+    monkeypatch.setattr(neardup, "BUCKET_BYTES", room)
+    # each text is similar to the next one only
+    texts = pa.array([" ".join(f"w{j}" for j in range(30 * i, 30 * i + 300)) for i in range(12)])
+    ids = pa.array(range(12), pa.int64())
+    (signed,) = neardup._signed(iter([pa.RecordBatch.from_arrays([ids, texts], ["doc_id", "text"])]))
+    bucket = pa.array([7] * 12, pa.int64())
+    for columns in ([bucket, ids, signed.column("sketch")], [bucket, ids, signed.column("sketch"), texts]):
+        batch = pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "sketch", "text"][: len(columns)])
+        links = [link for found in neardup._links(iter([batch])) for link in zip(*(c.to_pylist() for c in found.columns))]
+        assert sorted(links) == [(i, 0) for i in range(1, 12)]
+
+
 def test_mix_meets_targets_and_repeats(spark, docs, empty):
     rows = mixing.mix(spark, docs).collect()
     sizes = {i: len(WORD.findall(text or "")) for i, text in enumerate(made_up_texts())}
