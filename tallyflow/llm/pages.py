@@ -2,12 +2,14 @@
 
 Pages of one host are filled-in copies of a template. Tokens are the pages'
 elements, told apart by their path, and the pieces of text below them. Tokens
-with the same occurrence vector, the number of times that each page has them,
-form an equivalence class. Classes that most pages of a host support and that
-nest in each other are its template; the places below them that hold varying
-text are its slots. The slots of the article are extracted from every page.
-
-Occurrence vectors are never gathered. Each is the exclusive or of one hash
+on the same pages form an equivalence class. A class is part of the template
+if an element in it encloses its text together with a slot, a place that holds
+varying text. Classes nest as their elements do: the outermost has what all
+pages share, inner ones the sections that only some pages have. Other text
+that pages repeat, such as a copied article, is content. The slots of the
+article are extracted from every page.
+
+The pages of a token are never gathered. They are the exclusive or of one hash
 per page, which merges like a sum, so that a host with a third of all pages
 costs no task more than its share.
 """
@@ -30,7 +32,7 @@ from tallyflow.sources.tables import load
 
 # Share of a host's pages that must have the tokens of a class.
 SUPPORT = 0.5
-# Pages that a host needs before repeated text counts as part of its template.
+# Pages that a host, and each class, needs before repeated text counts as part of a template.
 MIN_PAGES = 4
 
 _TOKEN = re.compile(
@@ -174,36 +176,52 @@ def article_roots(slots: dict[str, int]) -> list[str]:
     return [max(most, key=lambda path: path.count("/"))] if most else sorted(slots)
 
 
+def _around(path: str) -> list[str]:
+    """The paths of an element and of all elements around it, from the outermost."""
+    steps = path.split("/")
+    return ["/".join(steps[:depth]) for depth in range(1, len(steps) + 1)]
+
+
 def _host_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every page's tokens with their counts; an element has no text."""
+    """Every page's tokens outside menus, adverts and the like; an element has no text.
+
+    ``chars`` counts the text directly in an element, ``below`` all text in it.
+    """
     for batch in slices(batches, 2):
         rows: list[tuple] = []
         for host, digest, page in zip(*(c.to_pylist() for c in batch.columns)):
             tokens: dict[tuple[str, str], list[int]] = {}
             for path, text in text_blocks(page):
+                if is_aside(path):
+                    continue
                 for token in ((path, ""), (path, text)):
-                    entry = tokens.setdefault(token, [0, 0])
+                    entry = tokens.setdefault(token, [0, 0, 0])
                     entry[0] += 1
                     entry[1] += len(text)
-            rows += [(host, digest, path, xxhash.xxh3_64_intdigest(text) >> 1 if text else 0, n, chars) for (path, text), (n, chars) in tokens.items()]
-        columns = zip(*rows) if rows else [[]] * 6
-        types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "page", "path", "text", "n", "chars"])
+                for element in _around(path):
+                    tokens.setdefault((element, ""), [0, 0, 0])[2] += len(text)
+            rows += [(host, digest, path, xxhash.xxh3_64_intdigest(text) >> 1 if text else 0, *counts) for (path, text), counts in tokens.items()]
+        columns = zip(*rows) if rows else [[]] * 7
+        types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "page", "path", "text", "n", "chars", "below"])
 
 
 def _nest(tokens: pd.DataFrame) -> pd.DataFrame:
     """The template of one host from the tokens that most of its pages share."""
-    paths = set(tokens.loc[tokens["text"] == 0, "path"])
-    classes = tokens.groupby(["vector", "pages"], sort=False)
-    slots = dict(tokens.loc[tokens["text"] == 0, ["path", "chars"]].itertuples(index=False))
+    elements, texts = tokens[tokens["text"] == 0], tokens[(tokens["text"] != 0) & tokens["steady"] & (tokens["pages"] >= MIN_PAGES)]
+    slots = dict(zip(elements["path"], elements["chars"]))
+    varying = dict(zip(elements["path"], elements["below"]))
+    vectors = dict(zip(elements["path"], elements["vector"]))
+    # the elements around each text that are on the same pages
+    classes = [[e for e in _around(path) if vectors.get(e) == vector] for path, vector in zip(texts["path"], texts["vector"])]
+    for around, chars in zip(classes, texts["chars"]):
+        for element in around:
+            varying[element] -= chars
     fixed: list[int] = []
-    for _, members in classes:
-        # a class is valid if all its tokens lie at places of the template
-        texts = members[members["text"] != 0]
-        if set(members["path"]) <= paths:
-            fixed += texts["text"].tolist()
-            for path, chars in zip(texts["path"], texts["chars"]):
-                slots[path] -= chars
+    for around, path, text, chars in zip(classes, texts["path"], texts["text"], texts["chars"]):
+        if any(varying[element] > 0 for element in around):
+            fixed.append(text)
+            slots[path] -= chars
     roots = article_roots(slots)
     # an article that most pages of a host copy is still an article
     inside = tokens["path"].map(lambda path: any(step.split(".")[0] in MAIN for step in path.split("/")))
@@ -217,14 +235,18 @@ def host_templates(pages: DataFrame) -> DataFrame:
     ``roots`` are the paths of the elements around the article, ``fixed`` the
     hashes of text that belongs to the template. Copies of a page count once.
     """
-    tokens = pages.select("host", "page", "html").mapInArrow(_host_tokens, "host string, page long, path string, text long, n long, chars long")
-    once = tokens.groupBy("host", "path", "text", "page").agg(F.max("n").alias("n"), F.max("chars").alias("chars"))
+    tokens = pages.select("host", "page", "html").mapInArrow(_host_tokens, "host string, page long, path string, text long, n long, chars long, below long")
+    once = tokens.groupBy("host", "path", "text", "page").agg(F.max("n").alias("n"), F.max("chars").alias("chars"), F.max("below").alias("below"))
     vectors = once.groupBy("host", "path", "text").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars")
+        F.bit_xor(F.xxhash64("page")).alias("vector"),
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("chars").alias("chars"),
+        F.sum("below").alias("below"),
+        (F.min("n") == F.max("n")).alias("steady"),
     )
     sizes = pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of")).filter(F.col("of") >= MIN_PAGES)
     shared = vectors.join(sizes, "host").filter(F.col("pages") >= SUPPORT * F.col("of"))
-    return shared.select("host", "path", "text", "vector", "pages", "chars").groupBy("host").applyInPandas(_nest, "host string, roots array<string>, fixed array<long>")
+    return shared.select("host", "path", "text", "vector", "pages", "chars", "below", "steady").groupBy("host").applyInPandas(_nest, "host string, roots array<string>, fixed array<long>")
 
 
 def article_text(page: str, roots: list[str] | None, fixed: list[int] | None) -> str:

@@ -24,6 +24,35 @@ def test_article_by_template(spark):
     assert pages.main_text(spark, spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_copied_articles_are_no_template(spark):
+    # made-up pages of hosts that mark nothing; some pages carry the same article, with other adverts
+    story = [f"Paragraph {i} of the shared story, " + "long enough to be the article " * 3 for i in range(4)]
+    own = lambda i: [f"Paragraph {k} that only page {i} has, " + f"with text{i} of its own " * 4 for k in range(4)]
+
+    def page(i, copied):
+        body = "".join(f"<p>{p}</p>" for p in (story if copied else own(i)))
+        notes = "<ul><li>First shared note<li>Second shared note</ul>" if copied else ""
+        return f"<html><body><div><h2>Daily Gazette</h2>{body}{notes}<h6>Letters to the editor</h6></div><div class=ad>Buy {i}</div></body></html>"
+
+    rows = [(of * 100 + i, f"http://host{of}-{copies}.example/{i}", page(i, i < copies)) for of, copies in ((4, 2), (10, 6), (5, 5)) for i in range(of)]
+    found = {r.page_id: r.text.split("\n") for r in pages.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    clean = lambda lines: [" ".join(line.split()) for line in lines]
+    notes = ["First shared note", "Second shared note"]
+    for of, copies in ((4, 2), (10, 6)):
+        for i in range(of):
+            assert found[of * 100 + i] == (clean(story) + notes if i < copies else clean(own(i)))
+    # nothing varies here but adverts, so no text can be told to be the template
+    assert all(set(clean(story)) <= set(found[500 + i]) for i in range(5))
+
+
+def test_sections_of_some_pages_are_template(spark):
+    # made-up pages, of which three in four have a section with a fixed heading
+    section = lambda i: f"<section><h3>From our archive</h3><p>Archived piece {i}</p></section>" if i % 4 else ""
+    rows = [(i, f"http://plain.example/{i}", f"<html><body><div><p>{f'Story{i} ' * 30}</p>{section(i)}</div></body></html>") for i in range(12)]
+    found = {r.page_id: r.text for r in pages.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("From our archive" not in text and f"Story{i}" in text for i, text in found.items())
+
+
 def test_roles_are_repaired_at_least_cost():
     def legal(roles):
         state = None
