@@ -13,6 +13,9 @@ a corpus, so it is built in parts that share a prefix:
 3. Neighbouring windows with the same anchor travel as one stretch of word
    codes. Equal stretches are merged to the earliest before the shuffle, so
    a passage in a third of all documents takes no more room than a rare one.
+   Where an anchor is so common that its stretches might not fit in memory,
+   the prefix grows to the whole window: its windows travel one by one, and
+   equal ones are merged to the earliest.
 4. Each task sorts the suffixes of some anchors. Neighbours with 20 words in
    common form the deep nodes, and the earliest suffix of each is the first
    occurrence.
@@ -36,7 +39,7 @@ from tallyflow.sources.tables import load
 
 WINDOW, PHRASE = 20, 8
 OFFSETS = WINDOW - PHRASE + 1
-# Stretches whose suffixes a task sorts at a time, unless one anchor has more.
+# Stretches whose suffixes a task sorts at a time. Anchors with more are dealt by whole windows.
 GROUP = 20_000
 SLICE = 1_000_000
 
@@ -80,17 +83,27 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches that may hold repeats; those of ``common`` anchors as single windows."""
     for batch in slices(batches, 1, SLICE):
         runs = Stretches(batch.column(1))
         shared = runs.unless(batch.column(2)) & batch.column(0).is_valid().to_numpy(zero_copy_only=False)[runs.row]
-        row, first, last = runs.row[shared], runs.first[shared], runs.last[shared]
+        row, first, last, anchor, key = (x[shared] for x in (runs.row, runs.first, runs.last, runs.anchor, runs.key))
+        single = np.isin(key, common)
+        if single.any():
+            counts = np.where(single, last - first + 1, 1)
+            shift = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            row, first, last, anchor, key, single = (np.repeat(x, counts) for x in (row, first, last, anchor, key, single))
+            first = first + shift
+            last = np.where(single, first, last)
+            windows, places = window_codes(runs.codes, runs.bounds, WINDOW)
+            key = np.where(single, windows[places[row] + first], key)
         codes, start = runs.codes.astype(np.uint32), runs.bounds[row] + first
         words = [codes[a:b].tobytes() for a, b in zip(start, start + last - first + WINDOW)]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(runs.key[shared].view(np.int64)),
-                pa.array((runs.anchor[shared] - first).astype(np.int32)),
+                pa.array(key.view(np.int64)),
+                pa.array((anchor - first).astype(np.int32)),
                 pa.array(words, pa.binary()),
                 batch.column(0).take(pa.array(row)),
                 pa.array(first.astype(np.int32)),
@@ -153,21 +166,16 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed = np.zeros(len(runs.codes) + 1, np.int64)
         shared = runs.unless(unique) & ids.is_valid().to_numpy(zero_copy_only=False)[runs.row]
         row, first, last = runs.row[shared], runs.first[shared], runs.last[shared]
-        # look up which windows of each shared run are first occurrences
+        # mark the windows that are first occurrences
         rows = np.repeat(np.arange(len(fresh)), fresh.value_lengths().fill_null(0)).astype(np.int64)
         known = fresh.flatten()
-        places = rows * (1 << 32) + known.field("first").to_numpy(zero_copy_only=False)
-        order = np.argsort(places)
-        places, bits = places[order], known.field("bits").to_numpy(zero_copy_only=False)[order]
-        wanted = row * (1 << 32) + first
-        if len(places):
-            found = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
-            bits = np.where(places[found] == wanted, bits[found], 0)
-        else:
-            bits = np.zeros(len(wanted), np.int64)
+        places, bits = runs.bounds[rows] + known.field("first").to_numpy(zero_copy_only=False), known.field("bits").to_numpy(zero_copy_only=False)
+        earliest = np.zeros(len(runs.codes), bool)
+        for shift in range(OFFSETS):
+            earliest[places[(bits >> shift & 1 == 1) & (places + shift < runs.bounds[rows + 1])] + shift] = True
         for shift in range(OFFSETS):
-            late = (first + shift <= last) & (bits >> shift & 1 == 0)
-            begin = runs.bounds[row[late]] + first[late] + shift
+            begin = (runs.bounds[row] + first + shift)[first + shift <= last]
+            begin = begin[~earliest[begin]]
             np.add.at(removed, begin, 1)
             np.add.at(removed, begin + WINDOW, -1)
         gone = np.cumsum(removed[:-1]) > 0
@@ -194,12 +202,17 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     anchors = texts.filter("doc_id IS NOT NULL").mapInArrow(_anchors, "key long, doc long, at int")
-    once = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min("at").alias("at")).filter("n = 1")
-    unique = written(spark, once.groupBy("doc").agg(F.collect_list("at").alias("unique")), "repeats-anchors")
+    counted = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min("at").alias("at")).filter((F.col("n") == 1) | (F.col("n") > GROUP))
+    # anchors that occur once by document, and the few very common ones in a row without a document
+    once = F.col("n") == 1
+    lists = F.collect_list(F.when(once, F.col("at"))).alias("unique"), F.collect_list(F.when(~once, F.col("key"))).alias("common")
+    marked = written(spark, counted.groupBy(F.when(once, F.col("doc")).alias("doc")).agg(*lists), "repeats-anchors")
+    common = np.array([key for row in marked.filter("doc IS NULL").select("common").collect() for key in row.common], np.int64).view(np.uint64)
+    unique = marked.filter("doc IS NOT NULL").select("doc", "unique")
 
     # the stretches and the result read one shuffle of the texts, so neither may filter it
     known = texts.join(unique, F.col("doc_id") == F.col("doc"), "left").drop("doc")
-    stretches = known.mapInArrow(_stretches, "key long, lead int, words binary, doc long, first int")
+    stretches = known.mapInArrow(lambda batches: _stretches(batches, common), "key long, lead int, words binary, doc long, first int")
     earliest = stretches.groupBy("key", "lead", "words").agg(F.min(F.struct("doc", "first")).alias("at"))
     dealt = earliest.select("key", "lead", "words", "at.doc", "at.first").repartition("key").sortWithinPartitions("key")
     fresh = dealt.mapInArrow(_subtrees, "doc long, first int, bits int").groupBy("doc").agg(F.collect_list(F.struct("first", "bits")).alias("fresh"))

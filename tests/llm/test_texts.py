@@ -64,6 +64,30 @@ def test_repeats_match_brute_force(spark, docs, empty):
     assert repeats.without_repeats(spark, empty).count() == 0
 
 
+def test_common_phrase_is_dealt_in_small_groups(spark, monkeypatch):
+    # one phrase in all texts, with other words around it; it is too short to be a repeat
+    phrase = " ".join(f"common{i}" for i in range(19))
+    texts = [" ".join([*(f"a{i}x{j}" for j in range(30)), phrase, *(f"b{i // 2}x{j}" for j in range(30))]) for i in range(60)]
+    subtrees = repeats._subtrees
+
+    def watched(batches):
+        batches = list(batches)
+        keys = Counter(key for batch in batches for key in batch.column(0).to_pylist())
+        assert max(keys.values(), default=0) <= 10
+        yield from subtrees(iter(batches))
+
+    monkeypatch.setattr(repeats, "GROUP", 10)
+    monkeypatch.setattr(repeats, "_subtrees", watched)
+    rows = repeats.without_repeats(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    # every second text repeats the phrase and what follows it
+    assert {r.doc_id: r.n_removed for r in rows} == {i: 49 * (i % 2) for i in range(60)}
+
+
+def test_repeats_match_brute_force_by_whole_windows(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP", 2)
+    test_repeats_match_brute_force(spark, docs, empty)
+
+
 def test_lines_match_brute_force(spark, docs, empty):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))
     holders = defaultdict(set)
