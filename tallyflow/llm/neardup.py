@@ -1,10 +1,10 @@
 """Groups of near-duplicate texts, found by DartMinHash signatures.
 
-A text is a weighted set of shingles (five consecutive words). Each shingle
-throws darts at the area under its weight: a dart has a rank and one of the
-signature's coordinates, both fixed by hashing, and each coordinate keeps its
-earliest dart. Two texts agree in a coordinate with a probability equal to
-their weighted Jaccard similarity. A large text fills its signature with the
+A text is a set of shingles (five consecutive words), all of weight 1 however
+often the text repeats them. Each shingle throws darts at the area under its
+weight: a dart has a rank and one of the signature's coordinates, both fixed
+by hashing, and each coordinate keeps its earliest dart. Two texts agree in a
+coordinate with a probability equal to their Jaccard similarity. A large text fills its signature with the
 first darts of its shingles, so the cost is in proportion to the text and
 does not grow with the length of the signature.
 
