@@ -34,11 +34,14 @@ def whole_text(text: str = "text") -> Column:
 def slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``max_bytes`` of text.
 
-    A single longer text makes a piece of its own; no text is split.
+    A single longer text makes a piece of its own; no text is split. For a
+    column of lists, the number of list entries counts.
     """
     for batch in batches:
         start = size = 0
-        for row, length in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        for row, length in enumerate(lengths.to_pylist()):
             if row > start and size + (length or 0) > max_bytes:
                 yield batch.slice(start, row - start)
                 start, size = row, 0
