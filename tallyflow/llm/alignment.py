@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from tallyflow.llm.common import slices, whole_text, written
 from tallyflow.llm.tokens import byte_letters
@@ -37,6 +37,8 @@ BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Most vectors that are added up in one place.
 BRANCHES = 16
 SLICE = 1_000_000
+# How byte-level BPE splits a text into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class PairHash:
@@ -82,15 +84,16 @@ class Tokenizers:
     """A byte-level BPE tokenizer (A) and a SentencePiece model (B), with the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a = Tokenizer.from_str(byte_level)
-        # names of special tokens in a text are ordinary text
-        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
+        spec = json.loads(byte_level)
+        vocab, special = spec["model"]["vocab"], {token["id"] for token in spec["added_tokens"]}
         values = {letter: value for value, letter in enumerate(byte_letters())}
-        vocab = json.loads(byte_level)["model"]["vocab"]
         self.a_bytes = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
             self.a_bytes[i] = bytes(map(values.__getitem__, token))
+        # ids of this vocabulary follow the order of its merges; names of special tokens in a text are ordinary text
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in special}
+        self.a = Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
 
@@ -99,13 +102,14 @@ class Tokenizers:
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
     def encode(self, text: bytes) -> tuple[list[int], list[int]]:
-        """Ids of a text by both, or none if either changes the text. A reads a space in front, which B adds."""
+        """Ids of a text by both, or none if B changes the text. A reads a space in front, which B adds."""
         if not text:
             return [], []
         plain = text.decode("utf-8", "replace")
-        a, b = self.a.encode(" " + plain, add_special_tokens=False).ids, self.b.encode(plain)
-        same = all(b"".join(map(x.__getitem__, ids)) == b" " + text for x, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        return (a, b) if same else ([], [])
+        b = self.b.encode(plain)
+        if b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text:
+            return [], []
+        return self.a.encode_ordinary(" " + plain), b
 
     def possible_links(self) -> np.ndarray:
         """Keys of all pairs of ids of which one token is an ending of the other."""
