@@ -10,7 +10,7 @@ document contains a window only if it contains all of the window's shingles
    place must leave room for the words before and after it.
 3. Compare the document's words there with the whole window.
 
-A bit table of fixed size keeps words that can't matter out of both joins.
+A bit table of bounded size keeps words that can't matter out of the join.
 Everything runs on DataFrame functions.
 """
 
@@ -28,8 +28,8 @@ from tallyflow.sources.tables import load
 
 WINDOW, SHINGLE = 10, 5
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Size of the bit table, a power of two. With eight bits or more for each shingle of the benchmark few others slip through.
-FILTER_BITS = 1 << 23
+# Bits of the filter for each shingle of the benchmark, and in all (16 MB at most).
+BITS_EACH, MOST_BITS = 256, 1 << 27
 
 
 def lower_words(text: str = "text") -> Column:
@@ -44,8 +44,8 @@ def shingle_code(words: Column, start: Column, length: int) -> Column:
     return F.xxhash64(*(F.get(words, start + i) for i in range(length)))
 
 
-def bit_table(codes: DataFrame, bits: int = FILTER_BITS) -> Column:
-    """An array of ``bits`` bits, set at each code modulo ``bits``. Its size doesn't depend on the codes."""
+def bit_table(codes: DataFrame, bits: int) -> Column:
+    """An array of ``bits`` bits (a power of two), set at each code modulo ``bits``."""
     own = codes.select(F.expr(f"shiftright(code & {bits - 1}L, 6)").alias("block"), F.expr("shiftleft(1L, int(code & 63L))").alias("bits"))
     blocks = codes.sparkSession.range(bits // 64).select(F.col("id").alias("block"), F.lit(0).cast("long").alias("bits")).union(own)
     merged = blocks.groupBy("block").agg(F.bit_or("bits").alias("bits"))
@@ -60,8 +60,9 @@ def shingle_places(docs: DataFrame, codes: DataFrame, lengths: list[int]) -> Dat
     through. One more row per document, without a code, has its number of
     words as the place.
     """
-    table = bit_table(codes)
-    held = lambda code: F.getbit(F.get(table, F.shiftright(code.bitwiseAND(F.lit(FILTER_BITS - 1)), 6).cast("int")), code.bitwiseAND(F.lit(63)).cast("int")) == 1
+    bits = min(MOST_BITS, max(64, 1 << (BITS_EACH * codes.count()).bit_length()))
+    table = bit_table(codes, bits)
+    held = lambda code: F.getbit(F.get(table, F.shiftright(code.bitwiseAND(F.lit(bits - 1)), 6).cast("int")), code.bitwiseAND(F.lit(63)).cast("int")) == 1
     # "outer" only keeps Spark from splitting the text twice, to see whether it has words
     places = docs.select("doc_id", F.array_append(lower_words(), F.lit(None).cast("string")).alias("words"))
     places = places.select("doc_id", "words", F.posexplode_outer("words").alias("place", "word"))
