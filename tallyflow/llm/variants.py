@@ -164,19 +164,27 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from linked(pa.Table.from_batches(waiting))
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """For words with near words: word, n_near, form and form_n.
+def sorted_lists(words: DataFrame) -> DataFrame:
+    """The vocabulary from both ends, dealt by the half that near words share and sorted.
 
-    ``form`` is the commonest near word, the first in code-point order if
-    several are equally common.
+    A word of n letters is listed with those of n + 1 letters and with those
+    of n - 1.
     """
     length = F.char_length("word")
     sides = [(s, b) for s in (length, length - 1) for b in (False, True)]
     seen = lambda backwards: F.reverse("word") if backwards else F.col("word")
     entries = words.select("n", F.explode(F.array(*(F.struct(s.alias("size"), F.lit(int(b)).alias("backwards"), seen(b).alias("seen")) for s, b in sides))).alias("e"))
     entries = entries.select("e.size", "e.backwards", F.expr("left(e.seen, IF(e.backwards = 1, e.size - e.size div 2, e.size div 2))").alias("half"), "e.seen", "n").filter("size > 0")
-    dealt = entries.repartition("size", "backwards", "half").sortWithinPartitions("size", "backwards", "seen")
-    links = dealt.mapInArrow(_links, "word string, near string, near_n long")
+    return entries.repartition("size", "backwards", "half").sortWithinPartitions("size", "backwards", "seen")
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """For words with near words: word, n_near, form and form_n.
+
+    ``form`` is the commonest near word, the first in code-point order if
+    several are equally common.
+    """
+    links = sorted_lists(words).mapInArrow(_links, "word string, near string, near_n long")
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("near")))
     return links.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best")).select("word", "n_near", F.col("best.near").alias("form"), (-F.col("best.n")).alias("form_n"))
 

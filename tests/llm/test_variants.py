@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from tallyflow.llm import variants
 
 
@@ -24,10 +22,18 @@ def made_up_words() -> dict[str, int]:
     return words | {long: 3, long[1:]: 40, long[:700] + "c" + long[700:]: 2, long[:-1] + "c": 40, "😀lonely": 5}
 
 
-@pytest.mark.parametrize("few,looked_up,gathered", [(4, 10_000, 100_000), (1, 7, 50)])
-def test_variants_match_brute_force(spark, monkeypatch, few, looked_up, gathered):
-    for name, value in (("FEW", few), ("LOOKED_UP", looked_up), ("GATHERED", gathered)):
-        monkeypatch.setattr(variants, name, value)
+def test_links_are_the_same_in_pieces_of_any_size(spark, monkeypatch):
+    words = made_up_words()
+    lists = variants.sorted_lists(spark.createDataFrame(list(words.items()), "word string, n long")).toArrow()
+    expected = sorted((w, v, words[v]) for w in words for v in words if abs(len(v) - len(w)) < 2 and one_edit(v, w))
+    for few, looked_up, gathered in ((4, 10_000, 100_000), (1, 7, 50)):
+        for name, value in (("FEW", few), ("LOOKED_UP", looked_up), ("GATHERED", gathered)):
+            monkeypatch.setattr(variants, name, value)
+        links = [link for found in variants._links(iter(lists.to_batches(max_chunksize=30))) for link in zip(*(c.to_pylist() for c in found.columns))]
+        assert sorted(links) == expected
+
+
+def test_variants_match_brute_force(spark):
     words = made_up_words()
     near = {w: [v for v in words if abs(len(v) - len(w)) < 2 and one_edit(v, w)] for w in words}
     form = {}
