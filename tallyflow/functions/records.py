@@ -72,11 +72,6 @@ def field_count(text: Column | str, sep: str = ",") -> Column:
     return F.when(_col(text).isNotNull(), F.size(split_fields(text, sep)))
 
 
-def with_fields(df: DataFrame, text: Column | str, sep: str = ",", name: str = "fields") -> DataFrame:
-    """Add the split field array of ``text`` as column ``name``."""
-    return df.withColumn(name, split_fields(text, sep))
-
-
 def bind_fields(fields: Column | str, names: Sequence[str]) -> list[Column]:
     """Bind array elements by position to string columns named ``names``."""
     arr = _col(fields)

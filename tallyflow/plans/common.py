@@ -45,6 +45,7 @@ def messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed topic as a stream, in batches of a bounded size."""
     return read_message_files(spark, dataset_path(data_dir, MESSAGES), stream=True, max_files_per_trigger=max_files_per_trigger)
 
 

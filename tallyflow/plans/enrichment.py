@@ -21,10 +21,8 @@ from tallyflow.plans.common import (
 from tallyflow.sinks.tables import create_table_if_absent, insert_batch_partition
 from tallyflow.sources.tables import dataset_path, load
 from tallyflow.sources.topics import MESSAGE_SCHEMA, message_rows
-from tallyflow.streaming.changelog import BatchFolderWriter, read_changelog
-from tallyflow.streaming.runner import run_until_caught_up
-
-RANGES_SCHEMA = "topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT, rows BIGINT"
+from tallyflow.streaming.changelog import BatchFolderWriter
+from tallyflow.streaming.runner import StopRequests, run_planned
 
 
 def enrich_members(batch: DataFrame, dim: DataFrame) -> DataFrame:
@@ -34,7 +32,9 @@ def enrich_members(batch: DataFrame, dim: DataFrame) -> DataFrame:
     return join_dimension(members, dim, "dno", "id", select=["name"]).select(F.col("name").alias("dno"), "ename")
 
 
-def dept_member_enrichment(spark: SparkSession, data_dir: str, target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def dept_member_enrichment(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_files_per_trigger: int | None = None, stop: StopRequests | None = None
+) -> DataFrame:
     """Stateless micro-batch job appending enriched member rows to a table.
 
     Every batch re-reads the department table (so dimension changes apply
@@ -42,7 +42,8 @@ def dept_member_enrichment(spark: SparkSession, data_dir: str, target: str | Non
     batch_id)`` partition of the target, created if absent: a replayed
     batch replaces its earlier attempt. The checkpoint advances only after
     the batch's write succeeded. Each batch's from/until offsets per topic
-    partition are recorded next to it. Returns the target's rows.
+    partition are recorded next to it. A request to stop (``stop``) lets the
+    batch in flight finish. Returns the target's rows.
     """
     run = run_folder(spark, "dept_member_enrichment")
     name = target or table_name("dept_members")
@@ -57,16 +58,11 @@ def dept_member_enrichment(spark: SparkSession, data_dir: str, target: str | Non
         insert_batch_partition(enrich_members(batch, dim), name, {"query_id": query_id, "batch_id": batch_id})
         audit(offset_ranges(batch), batch_id)
 
-    run_until_caught_up(messages_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(process), f"{run}/checkpoint")
+    run_planned(lambda: messages_stream(spark, data_dir, max_files_per_trigger), process, f"{run}/checkpoint", stop=stop)
     spark.catalog.refreshTable(name)
     return spark.table(name).select("dno", "ename")
 
 
-def batch_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Offset ranges recorded per batch by :func:`dept_member_enrichment`."""
-    return read_changelog(spark, folder, RANGES_SCHEMA)
-
-
 def publish_records(spark: SparkSession, data_dir: str, topic: str = "departments", topic_path: str | None = None, servers: str | None = None) -> DataFrame:
     """Encode each department as a ``id,name`` message keyed by its id and
     publish it; then read the topic back as key and value text.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.config import run_folder
 from tallyflow.operators.aggregates import keyed_sum
 from tallyflow.plans.common import PARSED_MESSAGES_SQL, keyed_amounts, messages_stream
-from tallyflow.sinks.keyvalue import FileKeyValueStore, write_key_value
+from tallyflow.sinks.keyvalue import KeyValueTable
 from tallyflow.sources.topics import POSITION
 from tallyflow.streaming.changelog import BatchFolderWriter, current_from_changelog, read_changelog
 from tallyflow.streaming.runner import run_until_caught_up
@@ -46,18 +46,18 @@ def keyed_sum_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_totals(spark, key_totals(messages_stream(spark, data_dir), dedupe=True), "keyed_sum_exactly_once")
 
 
-def key_totals_to_kv(spark: SparkSession, data_dir: str, store: FileKeyValueStore | None = None) -> DataFrame:
+def key_totals_to_kv(spark: SparkSession, data_dir: str, store: KeyValueTable | None = None) -> DataFrame:
     """Upsert the running per-key totals into a key-value store.
 
-    Every trigger's updated totals are written with batched puts, one client
-    per partition; a NULL total is stored as an absent value. Returns the
-    store's contents read back.
+    Every trigger's updated totals are put as one batch, a file per
+    partition, and replace what a replayed batch put before; a NULL total is
+    stored as an absent value. Returns the store's contents read back.
     """
     run = run_folder(spark, "key_totals_to_kv")
-    kv = store or FileKeyValueStore(f"{run}/store")
+    kv = store or KeyValueTable(f"{run}/store")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_key_value(batch, ["a"], "total", kv, batch_id)
+        kv.put(batch, ["a"], "total", batch_id)
 
     totals = key_totals(messages_stream(spark, data_dir))
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.config import run_folder
 from tallyflow.plans.pipeline import sql_session
 from tallyflow.sources.files import read_parquet_stream
-from tallyflow.sources.tables import dataset_path, load, register_lookups
+from tallyflow.sources.tables import dataset_path, load, register_lookups, tables_version
 from tallyflow.streaming.changelog import BatchFolderWriter, current_from_changelog, read_changelog
-from tallyflow.streaming.runner import run_until_caught_up
+from tallyflow.streaming.runner import run_planned
 
 LOOKUPS = ("customer", "nation", "region")
 REVENUE_KEYS = ["region", "day"]
@@ -38,16 +38,21 @@ def region_revenue_stream(
 
     ``lookups`` are the tables that ``sql`` may join by name. Orders without a
     customer, nation or region are dropped; those without a date are a day of
-    their own. Every trigger emits the totals it changed. A run with the
+    their own. Every trigger emits the totals it changed; lookup tables may be
+    rewritten while the job runs. A run with the
     ``storage_root`` of an earlier one resumes from its checkpoint.
     """
     session = sql_session(spark)
-    register_lookups(session, data_dir, lookups)
     schema = load(session, data_dir, "orders").schema
-    orders = read_parquet_stream(session, orders_path or dataset_path(data_dir, "orders"), schema, max_files_per_trigger)
-    orders.createOrReplaceTempView("orders")
-    totals = session.sql(sql)
+
+    def plan() -> DataFrame:
+        register_lookups(session, data_dir, lookups)
+        orders = read_parquet_stream(session, orders_path or dataset_path(data_dir, "orders"), schema, max_files_per_trigger)
+        orders.createOrReplaceTempView("orders")
+        return session.sql(sql)
+
     root = storage_root or run_folder(spark, "region_revenue_stream")
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(BatchFolderWriter(f"{root}/changelog", "revenue")), f"{root}/checkpoint")
-    log = read_changelog(spark, f"{root}/changelog", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in totals.schema))
-    return current_from_changelog(log, REVENUE_KEYS, totals.columns)
+    run_planned(plan, BatchFolderWriter(f"{root}/changelog", "revenue"), f"{root}/checkpoint", "update", tables_version(session, data_dir, lookups))
+    totals = plan().schema
+    log = read_changelog(spark, f"{root}/changelog", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in totals))
+    return current_from_changelog(log, REVENUE_KEYS, totals.names)

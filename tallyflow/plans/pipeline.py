@@ -28,7 +28,7 @@ from tallyflow.functions.records import bind_fields, split_fields
 from tallyflow.operators.quality import RuleSet, load_rule_set
 from tallyflow.plans.common import BUCKET_SQL, DEPARTMENTS, EMPLOYEE_EVENTS_SQL, MESSAGES, PARSED_MESSAGES_SQL, WHOLE_NUMBER_SQL
 from tallyflow.sinks.files import write_files
-from tallyflow.sinks.keyvalue import FileKeyValueStore, write_key_value
+from tallyflow.sinks.keyvalue import KeyValueTable
 from tallyflow.sinks.tables import create_table_if_absent, insert_batch_partition
 from tallyflow.sources.tables import dataset_path, load, register_lookups
 from tallyflow.sources.topics import payload_text, read_message_files, read_topic
@@ -145,7 +145,7 @@ class Sinks:
         self.database = database
         self.file_format = file_format
         self.tables: dict[str, str] = {}
-        self.stores: dict[str, FileKeyValueStore] = {}
+        self.stores: dict[str, KeyValueTable] = {}
 
     def table_for(self, res_table: str, df: DataFrame) -> str:
         if res_table not in self.tables:
@@ -158,8 +158,8 @@ class Sinks:
     def files_path(self, res_table: str) -> str:
         return f"{self.root}/files/{res_table}"
 
-    def store_for(self, res_table: str) -> FileKeyValueStore:
-        return self.stores.setdefault(res_table, FileKeyValueStore(f"{self.root}/kv/{res_table}"))
+    def store_for(self, res_table: str) -> KeyValueTable:
+        return self.stores.setdefault(res_table, KeyValueTable(f"{self.root}/kv/{res_table}"))
 
     def deliver(self, df: DataFrame, step: SqlStep, batch_id: int = 0) -> dict:
         """Send one step's result to its sink; returns a delivery record."""
@@ -178,7 +178,7 @@ class Sinks:
             return {**record, "sink": "files", "target": path, "delivered": True}
         if code == SAVE_KEY_VALUE:
             store = self.store_for(target)
-            write_key_value(df, df.columns[:-1], df.columns[-1], store, batch_id)
+            store.put(df, df.columns[:-1], df.columns[-1], batch_id)
             return {**record, "sink": "key_value", "target": store.folder, "delivered": True}
         if code == SAVE_DATABASE:
             if self.database is None:

@@ -9,38 +9,41 @@ guarantees; each returns the final totals it delivered.
 
 from __future__ import annotations
 
-import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.config import run_folder, table_name
 from tallyflow.functions.numbers import to_double
+from tallyflow.functions.records import parse_records
 from tallyflow.functions.times import EVENT_TIME_FORMAT, epoch_seconds, format_utc
 from tallyflow.operators.aggregates import bucketed_sum, salted_sum, with_bucket
 from tallyflow.operators.joins import join_dimension, unmatched_records
 from tallyflow.plans.common import (
     BUCKET_SQL,
+    DEPARTMENTS,
     EMPLOYEE_EVENTS_SQL,
+    EMPLOYEE_FIELDS,
+    MESSAGES,
     WHOLE_NUMBER_SQL,
     departments,
     employee_events,
     messages_batch,
     messages_stream,
 )
-from tallyflow.sinks.rows import EpochFileRowWriter, EpochPartitionWriter, read_epoch_rows, write_rows
 from tallyflow.sinks.tables import insert_batch_partition
 from tallyflow.sources.files import read_line_stream
-from tallyflow.sources.topics import POSITION
+from tallyflow.sources.tables import dataset_path, tables_version
+from tallyflow.sources.topics import POSITION, read_message_files
 from tallyflow.streaming.changelog import (
     BatchFolderWriter,
     current_from_changelog,
     read_changelog,
 )
-from tallyflow.streaming.runner import StoppableSink, run_until_caught_up, start
+from tallyflow.streaming.runner import StopRequests, run_planned
 
 TOTALS_SCHEMA = "dno STRING, bucket STRING, total DOUBLE"
-TOTALS_COLUMNS = [("dno", "string"), ("bucket", "string"), ("total", "float64")]
 TOTAL_KEYS = ["dno", "bucket"]
 
 
@@ -64,59 +67,56 @@ def department_bucket_totals(
     return bucketed_sum(joined, ["dno"], "hdate", "sal", width)
 
 
-def _final_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = read_epoch_rows(spark, folder, TOTALS_SCHEMA).withColumnRenamed("epoch", "batch_id")
-    return current_from_changelog(rows, TOTAL_KEYS, ["dno", "bucket", "total"])
+def deliver_totals(
+    spark: SparkSession,
+    data_dir: str,
+    plan: Callable[[], DataFrame],
+    job: str,
+    schema: str = TOTALS_SCHEMA,
+    keys: Sequence[str] = tuple(TOTAL_KEYS),
+    fmt: str = "parquet",
+    storage_root: str | None = None,
+    stop: StopRequests | None = None,
+) -> DataFrame:
+    """Run a stream of running totals until caught up; returns the current totals.
+
+    Each trigger's rows go to a folder of their own, one file per partition,
+    which Spark commits as a whole; a replay overwrites it. ``plan`` is called
+    again when the departments change. A run with the ``storage_root`` of an
+    earlier one resumes from its positions and totals.
+    """
+    root = storage_root or run_folder(spark, job)
+    sink = BatchFolderWriter(f"{root}/changelog", query_id=job, fmt=fmt)
+    run_planned(plan, sink, f"{root}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]), stop)
+    return current_from_changelog(read_changelog(spark, f"{root}/changelog", schema, fmt), keys)
 
 
-def dept_salary_rollup(spark: SparkSession, data_dir: str, width: int = 300) -> DataFrame:
+def dept_salary_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    width: int = 300,
+    storage_root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    stop: StopRequests | None = None,
+) -> DataFrame:
     """Flagship stream job: running department bucket totals.
 
     Reads the topic from its earliest offset; every trigger emits the new
     total of each group the batch touched (update mode) and hands the rows
-    of each partition and epoch to a writer (Arrow batches, one file per
-    partition and epoch, rewritten on replay). Positions and totals are
+    of each partition and epoch to a writer. Positions and totals are
     checkpointed, so a restart resumes without loss or double counting.
-    Returns the current totals: per group, the row of the latest epoch.
+    Departments may be rewritten or added while the job runs: each batch is
+    joined with those at its start. Returns the current totals: per group,
+    the row of the latest epoch.
     """
-    run = run_folder(spark, "dept_salary_rollup")
-    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    writer = EpochPartitionWriter(f"{run}/rows")
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(writer), f"{run}/checkpoint")
-    return _final_rows(spark, f"{run}/rows")
-
-
-def dept_salary_rollup_rows(spark: SparkSession, data_dir: str, width: int = 300) -> DataFrame:
-    """The flagship with a row-at-a-time writer (``writeStream.foreach``):
-    every emitted row is handed to a writer opened per partition and epoch,
-    for sinks that take single rows."""
-    run = run_folder(spark, "dept_salary_rollup_rows")
-    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    writer = EpochFileRowWriter(f"{run}/rows", TOTALS_COLUMNS)
-    run_until_caught_up(write_rows(totals, writer), f"{run}/checkpoint")
-    return _final_rows(spark, f"{run}/rows")
-
-
-def _changelog_run(
-    spark: SparkSession,
-    stream_totals: DataFrame,
-    job: str,
-    fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
-) -> tuple[str, DataFrame]:
-    run = run_folder(spark, job)
-    sink = BatchFolderWriter(f"{run}/changelog", query_id=job, fmt=fmt)
-    q = run_until_caught_up(stream_totals.writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint")
-    del q
-    log = read_changelog(spark, f"{run}/changelog", TOTALS_SCHEMA, fmt)
-    return run, current_from_changelog(log, TOTAL_KEYS, ["dno", "bucket", "total"])
+    plan = lambda: department_bucket_totals(messages_stream(spark, data_dir, max_files_per_trigger), departments(spark, data_dir), width)
+    return deliver_totals(spark, data_dir, plan, "dept_salary_rollup", storage_root=storage_root, stop=stop)
 
 
 def bucketed_salary_sum(spark: SparkSession, data_dir: str, width: int = 300) -> DataFrame:
     """Stream job: salary total per department id text and bucket, no join."""
     events = employee_events(messages_stream(spark, data_dir)).select("hdate", "sal", "dno")
-    totals = bucketed_sum(events, ["dno"], "hdate", "sal", width)
-    return _changelog_run(spark, totals, "bucketed_salary_sum")[1]
+    return deliver_totals(spark, data_dir, lambda: bucketed_sum(events, ["dno"], "hdate", "sal", width), "bucketed_salary_sum")
 
 
 def rollup_exactly_once(spark: SparkSession, data_dir: str, width: int = 300) -> DataFrame:
@@ -127,16 +127,16 @@ def rollup_exactly_once(spark: SparkSession, data_dir: str, width: int = 300) ->
     entry per position seen; bound it on unbounded topics with a watermark
     on broker time when redeliveries are known to arrive within a horizon.
     """
-    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width, dedupe=True)
-    return _changelog_run(spark, totals, "rollup_exactly_once")[1]
+    plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width, dedupe=True)
+    return deliver_totals(spark, data_dir, plan, "rollup_exactly_once")
 
 
 def rollup_to_files(spark: SparkSession, data_dir: str, width: int = 300, fmt: str = "json") -> DataFrame:
     """Each micro-batch's updated totals land as files in their own
     ``query_id=…/batch_id=…`` folder (overwritten on replay); the current
     totals are read back from the files."""
-    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    return _changelog_run(spark, totals, "rollup_to_files", fmt=fmt)[1]
+    plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
+    return deliver_totals(spark, data_dir, plan, "rollup_to_files", fmt=fmt)
 
 
 def rollup_changelog_current(spark: SparkSession, data_dir: str, width: int = 300, changelog: str | None = None) -> DataFrame:
@@ -157,8 +157,8 @@ def rollup_changelog_current(spark: SparkSession, data_dir: str, width: int = 30
     def sink(batch: DataFrame, batch_id: int) -> None:
         insert_batch_partition(batch, name, {"query_id": query_id, "batch_id": batch_id})
 
-    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint")
+    plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
+    run_planned(plan, sink, f"{run}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]))
     spark.catalog.refreshTable(name)
     log = spark.table(name).where(F.col("query_id") == query_id)
     return current_from_changelog(log, TOTAL_KEYS, ["dno", "bucket", "total"])
@@ -170,14 +170,13 @@ def dept_name_rollup(spark: SparkSession, data_dir: str, width: int = 300) -> Da
     The record's id is replaced by the name of each matching department
     (names compared exactly, NULL one group). Resumes from its checkpoint.
     """
-    events = employee_events(messages_stream(spark, data_dir)).select("hdate", "sal", "dno")
-    named = join_dimension(events, departments(spark, data_dir), "dno", "id", select=["name"])
-    totals = bucketed_sum(named, ["name"], "hdate", "sal", width)
-    run = run_folder(spark, "dept_name_rollup")
-    sink = BatchFolderWriter(f"{run}/changelog", query_id="names")
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint")
-    log = read_changelog(spark, f"{run}/changelog", "name STRING, bucket STRING, total DOUBLE")
-    return current_from_changelog(log, ["name", "bucket"], ["name", "bucket", "total"])
+
+    def plan() -> DataFrame:
+        events = employee_events(messages_stream(spark, data_dir)).select("hdate", "sal", "dno")
+        named = join_dimension(events, departments(spark, data_dir), "dno", "id", select=["name"])
+        return bucketed_sum(named, ["name"], "hdate", "sal", width)
+
+    return deliver_totals(spark, data_dir, plan, "dept_name_rollup", "name STRING, bucket STRING, total DOUBLE", ["name", "bucket"])
 
 
 def dept_salary_rollup_backfill(spark: SparkSession, data_dir: str, width: int = 300, result_table: str | None = None) -> DataFrame:
@@ -193,8 +192,8 @@ def dept_salary_rollup_backfill(spark: SparkSession, data_dir: str, width: int =
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format("parquet").option("path", f"{run}/table").saveAsTable(name)
 
-    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(sink), f"{run}/checkpoint")
+    plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
+    run_planned(plan, sink, f"{run}/checkpoint", "complete", tables_version(spark, data_dir, [DEPARTMENTS]))
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -228,20 +227,20 @@ def unmatched_department_records(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def file_stream_rollup(spark: SparkSession, folder: str, dim: DataFrame, width: int = 300, files_per_trigger: int = 1) -> DataFrame:
+def file_stream_rollup(spark: SparkSession, data_dir: str, folder: str, width: int = 300, files_per_trigger: int = 1) -> DataFrame:
     """The flagship rollup fed by delimited text files landing in ``folder``.
 
     Files are read as a stream, ``files_per_trigger`` at a time; the
     checkpoint records processed files, so a restart reads none twice. The
-    totals do not depend on file order.
+    totals do not depend on file order. ``data_dir`` has the departments.
     """
-    from tallyflow.functions.records import parse_records
 
-    lines = read_line_stream(spark, folder, files_per_trigger, recursive=True)
-    events = parse_records(lines, ("eno", "ename", "hdate", "sal", "dno"), text="value")
-    joined = join_dimension(events.select("hdate", "sal", "dno"), dim, "dno", "id")
-    totals = bucketed_sum(joined, ["dno"], "hdate", "sal", width)
-    return _changelog_run(spark, totals, "file_stream_rollup")[1]
+    def plan() -> DataFrame:
+        events = parse_records(read_line_stream(spark, folder, files_per_trigger, recursive=True), EMPLOYEE_FIELDS, text="value")
+        joined = join_dimension(events.select("hdate", "sal", "dno"), departments(spark, data_dir), "dno", "id")
+        return bucketed_sum(joined, ["dno"], "hdate", "sal", width)
+
+    return deliver_totals(spark, data_dir, plan, "file_stream_rollup")
 
 
 def rollup_watermarked(
@@ -261,50 +260,42 @@ def rollup_watermarked(
     and bucket, with the bucket start as text.
     """
     stream = messages if messages is not None else messages_stream(spark, data_dir, max_files_per_trigger)
-    events = employee_events(stream).select("hdate", "sal", "dno")
-    joined = join_dimension(events, departments(spark, data_dir), "dno", "id")
-    timed = joined.withColumn("event_time", F.timestamp_seconds(epoch_seconds("hdate"))).where(F.col("event_time").isNotNull())
-    totals = (
-        timed.withWatermark("event_time", delay)
-        .groupBy("dno", F.window("event_time", f"{int(width)} seconds").alias("w"))
-        .agg(F.sum(to_double("sal")).alias("total"))
-        .select("dno", format_utc(F.unix_seconds(F.col("w.start"))).alias("bucket"), "total")
-    )
-    return _changelog_run(spark, totals, "rollup_watermarked")[1]
+
+    def plan() -> DataFrame:
+        events = employee_events(stream).select("hdate", "sal", "dno")
+        joined = join_dimension(events, departments(spark, data_dir), "dno", "id")
+        timed = joined.withColumn("event_time", F.timestamp_seconds(epoch_seconds("hdate"))).where(F.col("event_time").isNotNull())
+        return (
+            timed.withWatermark("event_time", delay)
+            .groupBy("dno", F.window("event_time", f"{int(width)} seconds").alias("w"))
+            .agg(F.sum(to_double("sal")).alias("total"))
+            .select("dno", format_utc(F.unix_seconds(F.col("w.start"))).alias("bucket"), "total")
+        )
+
+    return deliver_totals(spark, data_dir, plan, "rollup_watermarked")
 
 
 def graceful_stop(spark: SparkSession, data_dir: str, width: int = 300, files_per_trigger: int = 1, messages_path: str | None = None) -> DataFrame:
     """Stop a running rollup between batches, restart it, and finish.
 
-    The first run is stopped once its first batch has been written, with the
+    The first run is asked to stop while it writes its first batch, with the
     rest of the backlog unread; the second run resumes from the checkpoint.
     The delivered totals equal an uninterrupted run.
     """
-    from tallyflow.sources.topics import read_message_files
-    from tallyflow.sources.tables import dataset_path
-
     run = run_folder(spark, "graceful_stop")
-    path = messages_path or dataset_path(data_dir, "topic_messages")
-    dim = departments(spark, data_dir)
-
-    def totals() -> DataFrame:
-        return department_bucket_totals(read_message_files(spark, path, True, files_per_trigger), dim, width)
-
+    path = messages_path or dataset_path(data_dir, MESSAGES)
+    plan = lambda: department_bucket_totals(read_message_files(spark, path, True, files_per_trigger), departments(spark, data_dir), width)
     sink = BatchFolderWriter(f"{run}/changelog", query_id="rollup")
-    written = threading.Event()
+    stop = StopRequests(spark, f"{run}/requests")
 
     def first(batch: DataFrame, batch_id: int) -> None:
+        stop.request()
         sink(batch, batch_id)
-        written.set()
-
-    stoppable = StoppableSink(first)
-    q = start(totals().writeStream.outputMode("update").foreachBatch(stoppable), f"{run}/checkpoint", every=None)
-    while q.isActive and not written.wait(0.2):
-        pass
-    stoppable.stop(q)
-    run_until_caught_up(totals().writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint")
-    log = read_changelog(spark, f"{run}/changelog", TOTALS_SCHEMA)
-    return current_from_changelog(log, TOTAL_KEYS, ["dno", "bucket", "total"])
+
+    version = tables_version(spark, data_dir, [DEPARTMENTS])
+    run_planned(plan, first, f"{run}/checkpoint", "update", version, stop)
+    run_planned(plan, sink, f"{run}/checkpoint", "update", version)
+    return current_from_changelog(read_changelog(spark, f"{run}/changelog", TOTALS_SCHEMA), TOTAL_KEYS)
 
 
 def bucket_anomaly_flags(spark: SparkSession, data_dir: str, width: int = 300, threshold: float = 3.0, min_history: int = 5) -> DataFrame:
@@ -391,5 +382,5 @@ def rollup_to_database(spark: SparkSession, data_dir: str, connect, table: str =
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_rows(batch.select("dno", "bucket", "total"), connect, table, TOTAL_KEYS)
 
-    totals = department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(sink), f"{run}/checkpoint")
+    plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
+    run_planned(plan, sink, f"{run}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]))

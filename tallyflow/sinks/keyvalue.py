@@ -1,122 +1,91 @@
-"""Key-value store sink: batched upserts, one client per partition.
-
-:func:`write_key_value` opens one client per partition of a result, sends
-puts in batches and closes the client, the shape any Redis-style store
-wants. A client is made by a factory ``(batch_id, partition_id) -> client``
-with ``put_many(items)`` and ``close()``; a NULL value is stored as an
-absent value.
-
-:class:`FileKeyValueStore` is a client factory over a shared folder: each
-(batch, partition) lands as one Parquet file of puts, rewritten when the
-batch is replayed, and reading the store back keeps each key's newest put.
-It serves as a portable store for tests, replays and stores without a
-native Spark connector.
-"""
+"""Upserts by key: into a table of puts, or through a key-value store's client."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Any, Protocol
 
-from pyspark import TaskContext
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.sinks.rows import _arrow_fs
-
-
-def write_key_value(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    client_factory: Callable[[int, int], object],
-    batch_id: int = 0,
-    batch_size: int = 500,
-) -> None:
-    """Upsert ``value`` by ``keys`` into a store, in batches per partition."""
-    key_cols = list(keys)
-    factory = client_factory
-
-    def send(rows: Iterable) -> None:
-        ctx = TaskContext.get()
-        client = factory(int(batch_id), ctx.partitionId() if ctx else 0)
-        pending = []
-        try:
-            for r in rows:
-                pending.append((tuple(r[k] for k in key_cols), r[value]))
-                if len(pending) >= batch_size:
-                    client.put_many(pending)
-                    pending = []
-            if pending:
-                client.put_many(pending)
-        finally:
-            client.close()
+from tallyflow.operators.latest import latest_per_key
+from tallyflow.sinks.rows import write_rows
+
 
-    df.select(*key_cols, value).foreachPartition(send)
+class KeyValueTable:
+    """Keys and values as a table in a shared folder: the newest put of a key is its value.
 
+    Spark writes and commits each batch as a folder of its own, which a
+    replay overwrites.
+    """
 
-class _FileClient:
-    """Writes puts to one file as they come, holding ``ROWS`` of them at most."""
+    def __init__(self, folder: str) -> None:
+        self.folder = folder.rstrip("/")
 
-    ROWS = 50_000
+    def put(self, df: DataFrame, keys: Sequence[str], value: str, batch_id: int = 0) -> None:
+        """Upsert ``value`` by ``keys``; a NULL value is stored as an absent one."""
+        columns = [F.col(k).cast("string").alias(f"k{i}") for i, k in enumerate(keys)]
+        rows = df.select(*columns, F.col(value).cast("string").alias("v"), F.monotonically_increasing_id().alias("seq"))
+        rows.write.mode("overwrite").parquet(f"{self.folder}/batch_id={int(batch_id)}")
 
-    def __init__(self, folder: str, batch_id: int, partition_id: int) -> None:
-        self.fs, root = _arrow_fs(folder)
-        self.dir = f"{root}/batch_id={batch_id}"
-        self.final = f"{self.dir}/part-{partition_id:05d}.parquet"
-        self.tmp = f"{self.dir}/.tmp-{partition_id:05d}-{uuid.uuid4().hex}.parquet"
-        self.pending: list[tuple] = []
-        self.written = 0
-        self.writer = None
+    def read(self, spark: SparkSession, key_names: Sequence[str], value_name: str = "value", value_type: str = "string") -> DataFrame:
+        """The current value of every key."""
+        columns = [f"k{i}" for i in range(len(key_names))]
+        puts = spark.read.schema(", ".join([f"{c} STRING" for c in [*columns, "v"]] + ["seq BIGINT", "batch_id BIGINT"])).parquet(self.folder)
+        latest = latest_per_key(puts, columns, ["batch_id", "seq"], columns=[*columns, "v"])
+        return latest.select(*[F.col(c).alias(n) for c, n in zip(columns, key_names)], F.col("v").cast(value_type).alias(value_name))
 
-    def put_many(self, items) -> None:
-        self.pending.extend(items)
-        if len(self.pending) >= self.ROWS:
-            self._write()
 
-    def _write(self) -> None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
+class StoreClient(Protocol):
+    """A connection to a key-value store. Puts stay unseen until their batch is committed."""
 
-        width = len(self.pending[0][0]) if self.pending else 0
-        cols = {f"k{i}": pa.array([k[i] for k, _ in self.pending], type=pa.string()) for i in range(width)}
-        cols["v"] = pa.array([None if v is None else str(v) for _, v in self.pending], type=pa.string())
-        cols["seq"] = pa.array(range(self.written, self.written + len(self.pending)), type=pa.int64())
-        table = pa.table(cols)
-        if self.writer is None:
-            self.fs.create_dir(self.dir, recursive=True)
-            self.writer = pq.ParquetWriter(self.tmp, table.schema, filesystem=self.fs)
-        self.writer.write_table(table)
-        self.written += len(self.pending)
-        self.pending = []
+    def put_many(self, batch_id: int, items: list[tuple[tuple, Any]]) -> None: ...
 
-    def close(self) -> None:
-        if self.pending or self.writer is None:
-            self._write()
-        self.writer.close()
-        self.fs.move(self.tmp, self.final)
+    def commit(self, batch_id: int) -> None: ...
 
+    def abort(self, batch_id: int) -> None: ...
 
-class FileKeyValueStore:
-    """A key-value store kept as Parquet files of puts in a shared folder."""
+    def close(self) -> None: ...
 
-    def __init__(self, folder: str) -> None:
-        self.folder = folder.rstrip("/")
 
-    def __call__(self, batch_id: int, partition_id: int) -> _FileClient:
-        return _FileClient(self.folder, batch_id, partition_id)
+@dataclass
+class _Puts:
+    connect: Callable[[], StoreClient]
+    batch_id: int
+    batch_size: int
 
-    def read(self, spark: SparkSession, key_names: Sequence[str], value_name: str = "value", value_type: str = "string") -> DataFrame:
-        """Current contents: per key, the newest put (highest batch, then
-        latest within it)."""
-        from tallyflow.operators.latest import latest_per_key
-
-        width = len(key_names)
-        ddl = ", ".join([f"k{i} STRING" for i in range(width)] + ["v STRING", "seq BIGINT", "batch_id BIGINT"])
-        puts = spark.read.schema(ddl).parquet(self.folder)
-        kcols = [f"k{i}" for i in range(width)]
-        latest = latest_per_key(puts, kcols, ["batch_id", "seq"], columns=[*kcols, "v"])
-        return latest.select(
-            *[F.col(f"k{i}").alias(n) for i, n in enumerate(key_names)],
-            F.col("v").cast(value_type).alias(value_name),
-        )
+    def write(self, rows: Iterator[pa.RecordBatch]) -> int:
+        sent, client = 0, self.connect()
+        try:
+            for batch in rows:
+                for start in range(0, batch.num_rows, self.batch_size):
+                    *keys, values = (c.to_pylist() for c in batch.slice(start, self.batch_size).columns)
+                    client.put_many(self.batch_id, list(zip(zip(*keys), values)))
+                sent += batch.num_rows
+        finally:
+            client.close()
+        return sent
+
+    def _end(self, how: str) -> None:
+        client = self.connect()
+        try:
+            getattr(client, how)(self.batch_id)
+        finally:
+            client.close()
+
+    def commit(self, receipts: list[int]) -> None:
+        self._end("commit")
+
+    def abort(self, receipts: list[int]) -> None:
+        self._end("abort")
+
+
+def write_key_value(df: DataFrame, keys: Sequence[str], value: str, connect: Callable[[], StoreClient], batch_id: int = 0, batch_size: int = 500) -> None:
+    """Upsert ``value`` by ``keys`` into a store, in batches, over one connection per partition.
+
+    The batch is committed when all partitions are through and aborted if
+    one fails for good. A task that is run again repeats its puts.
+    """
+    write_rows(df.select(*keys, value), _Puts(connect, int(batch_id), batch_size))

@@ -1,140 +1,67 @@
-"""Row writers: per-partition, per-epoch callbacks for streaming output.
+"""Handing rows to systems that have no Spark connector, with a commit per batch.
 
-``writeStream.foreach(writer)`` hands every output row of a micro-batch to a
-writer opened once per partition and epoch. :class:`EpochFileRowWriter`
-keeps those rows as one Parquet file per (epoch, partition); a replayed
-epoch rewrites the same file, so the folder never holds a row twice.
+A :class:`RowSink` takes the rows of each partition in a task. Spark then
+calls its ``commit`` once, on the driver, if all tasks succeeded, and its
+``abort`` if the batch failed. So a sink that stages its rows until the
+commit never shows half a batch.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
-EPOCH_COL = "epoch"
 
+class RowSink(Protocol):
+    """Where the rows of one batch go. It is sent to the tasks, so it must be picklable."""
 
-def _arrow_fs(folder: str):
-    from pyarrow import fs as pafs
+    def write(self, rows: Iterator[pa.RecordBatch]) -> Any:
+        """Take the rows of one partition; returns a receipt. A lost task is run again."""
 
-    uri = folder
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        uri = "file://" + uri
-    return pafs.FileSystem.from_uri(uri)
-
-
-class EpochFileRowWriter:
-    """Row writer that lands each (epoch, partition) as one Parquet file.
-
-    ``columns`` is a list of ``(name, arrow type name)`` pairs, e.g.
-    ``[("dno", "string"), ("total", "float64")]``. Rows are buffered in
-    slices of ``chunk`` and streamed to a temporary file that is moved into
-    place on a clean close, so readers never see partial files.
-    """
-
-    def __init__(self, folder: str, columns: Sequence[tuple[str, str]], chunk: int = 10_000) -> None:
-        self.folder = folder.rstrip("/")
-        self.columns = list(columns)
-        self.chunk = chunk
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        self._fs, self._root = _arrow_fs(self.folder)
-        self._dir = f"{self._root}/{EPOCH_COL}={int(epoch_id)}"
-        self._final = f"{self._dir}/part-{int(partition_id):05d}.parquet"
-        self._tmp = f"{self._dir}/.tmp-{int(partition_id):05d}-{uuid.uuid4().hex}.parquet"
-        self._rows: list[tuple] = []
-        self._writer = None
-        return True
-
-    def _schema(self):
-        import pyarrow as pa
-
-        return pa.schema([(n, pa.type_for_alias(t)) for n, t in self.columns])
-
-    def _flush(self) -> None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        if self._writer is None:
-            self._fs.create_dir(self._dir, recursive=True)
-            self._writer = pq.ParquetWriter(self._tmp, self._schema(), filesystem=self._fs)
-        cols = list(zip(*self._rows)) if self._rows else [[] for _ in self.columns]
-        table = pa.table({n: pa.array(list(c), type=pa.type_for_alias(t)) for (n, t), c in zip(self.columns, cols)})
-        self._writer.write_table(table)
-        self._rows = []
-
-    def process(self, row) -> None:
-        self._rows.append(tuple(row[n] for n, _ in self.columns))
-        if len(self._rows) >= self.chunk:
-            self._flush()
-
-    def close(self, error) -> None:
-        if error is not None:
-            if self._writer is not None:
-                self._writer.close()
-                self._fs.delete_file(self._tmp)
-            return
-        if self._rows or self._writer is None:
-            self._flush()
-        self._writer.close()
-        self._fs.move(self._tmp, self._final)
-
-
-def write_rows(stream: DataFrame, writer, output_mode: str = "update") -> DataStreamWriter:
-    """A stream writer that hands every emitted row to ``writer``."""
-    return stream.writeStream.outputMode(output_mode).foreach(writer)
-
-
-def read_epoch_rows(spark: SparkSession, folder: str, schema_ddl: str) -> DataFrame:
-    """Everything an :class:`EpochFileRowWriter` landed, with ``epoch``."""
-    return spark.read.schema(f"{schema_ddl}, {EPOCH_COL} BIGINT").parquet(folder)
-
-
-class EpochPartitionWriter:
-    """``foreachBatch`` callback handing each partition of every epoch to a
-    writer as Arrow batches, landing one Parquet file per (epoch, partition).
-
-    The same per-partition, per-epoch handover as :class:`EpochFileRowWriter`,
-    but rows cross from the JVM in Arrow batches instead of one at a time,
-    so the output of large micro-batches is written at columnar speed. A
-    replayed epoch rewrites its files.
-    """
-
-    def __init__(self, folder: str) -> None:
-        self.folder = folder.rstrip("/")
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        from pyspark.sql import functions as F
-
-        folder = self.folder
-        epoch = int(epoch_id)
-
-        def land(batches):
-            import pyarrow as pa
-            import pyarrow.parquet as pq
-            from pyspark import TaskContext
-
-            ctx = TaskContext.get()
-            pid = ctx.partitionId() if ctx else 0
-            fs, root = _arrow_fs(folder)
-            target_dir = f"{root}/{EPOCH_COL}={epoch}"
-            tmp = f"{target_dir}/.tmp-{pid:05d}-{uuid.uuid4().hex}.parquet"
-            writer = None
-            n = 0
-            for rb in batches:
-                if writer is None:
-                    fs.create_dir(target_dir, recursive=True)
-                    writer = pq.ParquetWriter(tmp, rb.schema, filesystem=fs)
-                writer.write_batch(rb)
-                n += rb.num_rows
-            if writer is not None:
-                writer.close()
-                fs.move(tmp, f"{target_dir}/part-{pid:05d}.parquet")
-            yield pa.RecordBatch.from_pydict({"rows": pa.array([n], pa.int64())})
-
-        batch.mapInArrow(land, "rows BIGINT").agg(F.sum("rows")).collect()
+    def commit(self, receipts: list[Any]) -> None:
+        """Make the rows of all partitions visible."""
+
+    def abort(self, receipts: list[Any]) -> None:
+        """Drop what was taken. Failed tasks have no receipt."""
+
+
+@dataclass
+class _Taken(WriterCommitMessage):
+    receipt: Any
+
+
+class _SinkWriter(DataSourceArrowWriter):
+    def __init__(self, sink: RowSink) -> None:
+        self.sink = sink
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
+        return _Taken(self.sink.write(iterator))
+
+    def commit(self, messages: list[WriterCommitMessage | None]) -> None:
+        self.sink.commit([m.receipt for m in messages if m])
+
+    def abort(self, messages: list[WriterCommitMessage | None]) -> None:
+        self.sink.abort([m.receipt for m in messages if m])
+
+
+def write_rows(df: DataFrame, sink: RowSink) -> None:
+    """Hand all rows to ``sink``, a partition at a time. In a stream, call it for each batch."""
+    format_name = f"rows_{uuid.uuid4().hex}"
+
+    class RowSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return format_name
+
+        def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+            return _SinkWriter(sink)
+
+    df.sparkSession.dataSource.register(RowSource)
+    df.write.format(format_name).mode("append").save()

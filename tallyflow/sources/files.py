@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,28 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.text(folder)
 
 
+def listed_files(spark: SparkSession, path: str) -> frozenset[tuple[str, int, int]]:
+    """Path, change time and length of each file at or below ``path``; none if it doesn't exist."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = set()
+    try:
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+        while files.hasNext():
+            file = files.next()
+            found.add((file.getPath().toString(), file.getModificationTime(), file.getLen()))
+    except Py4JJavaError as error:
+        # also if a folder goes while it is listed
+        if "FileNotFoundException" not in str(error.java_exception):
+            raise
+    return frozenset(found)
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file.getFileSystem(spark._jsc.hadoopConfiguration()).create(file).close()
+
+
 def _split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(folder, file-name filter) for a folder or a single data file."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,14 +59,24 @@ def _split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+# A backlog is taken in so much at a time, unless a job sets a number of files.
+BYTES_PER_TRIGGER = 16 * 2**30
+
+
 def read_parquet_stream(spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files as a stream. ``path`` is a folder of files or one file."""
+    """New Parquet files as a stream. ``path`` is a folder of files or one file.
+
+    A batch takes ``max_files_per_trigger`` files at most or, without that,
+    files of about 16 GB.
+    """
     folder, name = _split_file_path(spark, path)
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.parquet(folder)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.sources.files import listed_files
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Path of dataset ``name`` stored as ``<name>.parquet`` in ``data_dir``."""
@@ -58,8 +60,14 @@ def declare_delimited_table(
 def register_lookups(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Register lookup tables as views, so that configured SQL reads them by name.
 
-    They are not cached: a long-running stream sees each table as it is when
-    a batch starts, and nothing has to be released.
+    A view keeps the files that its table has now. A long-running stream
+    registers them again when :func:`tables_version` changes.
     """
     for name in names:
         load(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def tables_version(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Callable[[], object]:
+    """A function that tells the state of some tables: it changes when one is rewritten or extended."""
+    paths = [dataset_path(data_dir, name) for name in names]
+    return lambda: tuple(listed_files(spark, path) for path in paths)

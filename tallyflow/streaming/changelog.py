@@ -63,8 +63,3 @@ def current_from_changelog(changelog: DataFrame, keys: Sequence[str], columns: S
     """
     cols = list(columns) if columns is not None else [c for c in changelog.columns if c not in (QUERY_COL, BATCH_COL)]
     return latest_per_key(changelog, keys, [BATCH_COL], columns=cols).select(*keys, *[c for c in cols if c not in keys])
-
-
-def with_batch_id(batch: DataFrame, batch_id: int) -> DataFrame:
-    """A micro-batch's rows tagged with its batch id (for changelog tables)."""
-    return batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import signal
+import threading
 import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyflow.sources.files import listed_files, write_marker
+
 
 def start(
     writer: DataStreamWriter,
@@ -50,41 +56,95 @@ def run_until_caught_up(
     return q
 
 
-class StreamStopped(Exception):
-    """Ends a stream on request, before a batch has done any work."""
+class StopRequests:
+    """Requests to stop a stream between batches, from this or any other process.
 
+    A request is a new file in ``folder``, which other processes reach too.
+    Those from before this object was made don't count, so a restart isn't
+    stopped by the request that ended the run before it.
+    """
 
-class StoppableSink:
-    """A ``foreachBatch`` callback that can stop its query between batches.
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.asked = threading.Event()
+        self.old = listed_files(spark, folder)
 
-    Once a stop is asked for, the batch in flight finishes and commits. The
-    next batch is refused before it does any work, which ends the query. So
-    even a stream that never idles is not interrupted at work, however long
-    a batch takes. The refused batch runs after a restart.
-    """
+    def request(self) -> None:
+        """Ask for a stop, in whatever process the stream runs."""
+        write_marker(self.spark, f"{self.folder}/stop-{uuid.uuid4().hex}")
+
+    def at_shutdown(self) -> None:
+        """Ask for a stop when this process is told to end (SIGTERM). Call it from the main thread."""
+        signal.signal(signal.SIGTERM, lambda *_: self.asked.set())
+
+    def made(self) -> bool:
+        return self.asked.is_set() or bool(listed_files(self.spark, self.folder) - self.old)
 
-    def __init__(self, sink: Callable[[DataFrame, int], None]) -> None:
-        self.sink = sink
-        self.stopping = False
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.stopping:
-            raise StreamStopped(f"stopped before batch {batch_id}")
-        self.sink(batch, batch_id)
-
-    def stop(self, query: StreamingQuery, poll: float = 0.1) -> None:
-        """Stop the query after the batch in flight; returns when it has ended."""
-        self.stopping = True
-        while query.isActive:
-            status = query.status
-            if not status["isTriggerActive"] and not status["isDataAvailable"]:
-                query.stop()
-            time.sleep(poll)
-        error = query.exception()
-        if error is not None and StreamStopped.__name__ not in str(error):
-            raise error
-
-
-def batches_run(query: StreamingQuery) -> list[dict]:
-    """Progress reports of the micro-batches the query kept in memory."""
-    return list(query.recentProgress)
+
+class BatchRefused(Exception):
+    """Ends a stream before a batch has done any work. The batch runs after a restart."""
+
+
+def run_planned(
+    plan: Callable[[], DataFrame],
+    sink: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    version: Callable[[], object] = lambda: None,
+    stop: StopRequests | None = None,
+    every: str | None = None,
+    poll: float = 0.5,
+    patience: float = 60.0,
+) -> None:
+    """Run a stream that is planned afresh when the tables it looks things up in change.
+
+    A running query keeps the files that a table had when it was planned.
+    ``version`` tells the state of those tables. If it has changed, the next
+    batch is refused before it does any work, ``plan`` is called again and the
+    query resumes from its checkpoint. So each batch sees the tables as they
+    are when it starts, and earlier results stay as they were delivered. A
+    batch that fails because a table changed under it is repeated, too, so
+    ``sink`` must replace what it wrote for the same batch. A table that is
+    just being rewritten is waited for, up to ``patience`` seconds.
+
+    Returns when all data available has been processed or, with ``every``
+    (such as ``5 seconds``), keeps running. A stop request ends both between
+    two batches.
+    """
+    stopping = lambda: stop is not None and stop.made()
+    while not stopping():
+        planned, stream = _settled_plan(plan, version, poll, patience)
+
+        def guarded(batch: DataFrame, batch_id: int) -> None:
+            if stopping() or version() != planned:
+                raise BatchRefused(f"batch {batch_id} is left to the next run")
+            sink(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(guarded).option("checkpointLocation", checkpoint)
+        query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        try:
+            while not query.awaitTermination(poll):
+                status = query.status
+                if stopping() and not status["isTriggerActive"] and not status["isDataAvailable"]:
+                    query.stop()
+            return
+        except StreamingQueryException as error:
+            refused = BatchRefused.__name__ in str(error)
+            if not refused and version() == planned:
+                raise
+
+
+def _settled_plan(plan: Callable[[], DataFrame], version: Callable[[], object], poll: float, patience: float) -> tuple[object, DataFrame]:
+    """A plan, and the version of the tables that it was made for."""
+    deadline = time.monotonic() + patience
+    while True:
+        before = version()
+        try:
+            stream = plan()
+            if version() == before:
+                return before, stream
+        except AnalysisException:
+            # a table may have no files for a moment while it is overwritten
+            if before is None or time.monotonic() > deadline:
+                raise
+        time.sleep(poll)

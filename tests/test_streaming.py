@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import signal
+import subprocess
 import threading
-import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from conftest import rows_of
+from pyspark.errors import StreamingQueryException
 
+from tallyflow.plans import rollups
 from tallyflow.plans.rollups import TOTALS_SCHEMA, department_bucket_totals
-from tallyflow.sinks.rows import EpochFileRowWriter, read_epoch_rows
 from tallyflow.sources.topics import read_message_files
 from tallyflow.streaming.changelog import BatchFolderWriter, current_from_changelog, read_changelog
 from tallyflow.streaming.merge import KeyedSnapshotTable
-from tallyflow.streaming.runner import StoppableSink, run_until_caught_up, start
+from tallyflow.streaming.runner import StopRequests, run_planned, run_until_caught_up
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -97,23 +100,6 @@ def test_any_batching_gives_the_batch_answer(spark, scratch):
     assert ("20", "2024-03-01 10:00:00", 100.0) in rows_of(batch)
 
 
-def test_row_writer_replay_rewrites_its_epoch(spark, scratch):
-    folder = f"{scratch}/rows"
-    cols = [("dno", "string"), ("bucket", "string"), ("total", "float64")]
-    for attempt in range(2):
-        w = EpochFileRowWriter(folder, cols)
-        assert w.open(3, 7)
-        w.process({"dno": "10", "bucket": "b", "total": 1.5 + attempt})
-        w.close(None)
-    rows = rows_of(read_epoch_rows(spark, folder, TOTALS_SCHEMA))
-    assert rows == [("10", "b", 2.5, 7)]
-    failed = EpochFileRowWriter(folder, cols)
-    failed.open(4, 7)
-    failed.process({"dno": "20", "bucket": "b", "total": 9.0})
-    failed.close(RuntimeError("lost executor"))
-    assert rows_of(read_epoch_rows(spark, folder, TOTALS_SCHEMA)) == [("10", "b", 2.5, 7)]
-
-
 def test_keyed_snapshot_merge_is_replay_safe_and_order_based(spark, scratch):
     table = KeyedSnapshotTable(f"{scratch}/t", ["k"], ["ts"], ["k", "v", "ts"])
     b0 = spark.createDataFrame([("a", "old", 1), ("b", "x", 5)], "k string, v string, ts int")
@@ -125,22 +111,72 @@ def test_keyed_snapshot_merge_is_replay_safe_and_order_based(spark, scratch):
 
 
 def test_stop_between_batches_leaves_the_backlog(spark, scratch):
-    """A stop with a backlog finishes the batch in flight; a restart reads the rest once."""
+    """Another process stops a stream with a backlog; the batch in flight finishes and a restart reads the rest once."""
     for i in range(5):
         write_messages(f"{scratch}/in", f"m{i}.parquet", [f"{i}"], first_offset=i)
+    os.makedirs(f"{scratch}/requests")
     seen: list[int] = []
-    begun = threading.Event()
 
     def sink(batch, batch_id):
-        begun.set()
-        time.sleep(1)
+        if batch_id == 1:
+            subprocess.run(["touch", f"{scratch}/requests/please"], check=True)
         seen.extend(r.offset for r in batch.select("offset").collect())
 
-    stoppable = StoppableSink(sink)
-    source = lambda: read_message_files(spark, f"{scratch}/in", True, 1)
-    query = start(source().writeStream.foreachBatch(stoppable), f"{scratch}/checkpoint", every=None)
-    assert begun.wait(60)
-    stoppable.stop(query)
-    assert len(seen) == 1 and not query.isActive
-    run_until_caught_up(source().writeStream.foreachBatch(sink), f"{scratch}/checkpoint")
+    plan = lambda: read_message_files(spark, f"{scratch}/in", True, 1)
+    run_planned(plan, sink, f"{scratch}/checkpoint", stop=StopRequests(spark, f"{scratch}/requests"))
+    assert sorted(seen) == [0, 1]
+    run_planned(plan, sink, f"{scratch}/checkpoint", stop=StopRequests(spark, f"{scratch}/requests"))
     assert sorted(seen) == list(range(5))
+
+
+def test_idle_stream_stops_at_shutdown(spark, scratch):
+    write_messages(f"{scratch}/in", "m.parquet", ["1"])
+    before = signal.getsignal(signal.SIGTERM)
+    stop = StopRequests(spark, f"{scratch}/requests")
+    stop.at_shutdown()
+    try:
+        threading.Timer(8, os.kill, [os.getpid(), signal.SIGTERM]).start()
+        rows = []
+        run_planned(lambda: read_message_files(spark, f"{scratch}/in", True), lambda batch, _: rows.extend(batch.collect()), f"{scratch}/c", stop=stop, every="1 second")
+        assert len(rows) == 1
+    finally:
+        signal.signal(signal.SIGTERM, before)
+
+
+class Renovating(BatchFolderWriter):
+    """Changes the departments while the first batch is written."""
+
+    change = staticmethod(lambda: None)
+
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        if batch_id == 0:
+            self.change()
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_rollup_uses_departments_changed_between_batches(spark, scratch, monkeypatch, mode):
+    lines = ["1,ann,2024-03-01 09:00:00,100,10", "2,bo,2024-03-01 09:00:00,7,30"]
+    for i in range(2):
+        write_messages(f"{scratch}/topic_messages.parquet", f"m{i}.parquet", lines, first_offset=2 * i)
+    table = f"{scratch}/departments.parquet"
+    _dim(spark).write.parquet(table)
+    new = spark.createDataFrame([(30, "labs")], "id int, name string")
+    monkeypatch.setattr(Renovating, "change", staticmethod(lambda: new.write.mode(mode).parquet(table)))
+    monkeypatch.setattr(rollups, "BatchFolderWriter", Renovating)
+    totals = rollups.dept_salary_rollup(spark, scratch, max_files_per_trigger=1)
+    # totals delivered before the change stay; the second batch knows department 30, and 10 only if it was kept
+    assert rows_of(totals) == [("10", "2024-03-01 09:00:00", 200.0 if mode == "append" else 100.0), ("30", "2024-03-01 09:00:00", 7.0)]
+
+
+def test_failing_stream_is_not_repeated(spark, scratch):
+    write_messages(f"{scratch}/in", "m.parquet", ["1"])
+    calls = []
+
+    def sink(batch, batch_id):
+        calls.append(batch_id)
+        raise ValueError("made up for the test")
+
+    with pytest.raises(StreamingQueryException):
+        run_planned(lambda: read_message_files(spark, f"{scratch}/in", True), sink, f"{scratch}/c", version=lambda: 1)
+    assert calls == [0]
