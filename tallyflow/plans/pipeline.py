@@ -17,7 +17,8 @@ task runs the whole chain on every micro-batch.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +26,17 @@ from pyspark.sql import functions as F
 
 from tallyflow.config import run_folder, table_name, under
 from tallyflow.functions.records import bind_fields, split_fields
-from tallyflow.operators.quality import RuleSet, load_rule_set
+from tallyflow.operators.quality import RuleSet, clean_side, dirty_side, load_rule_set
 from tallyflow.plans.common import BUCKET_SQL, DEPARTMENTS, EMPLOYEE_EVENTS_SQL, MESSAGES, PARSED_MESSAGES_SQL, WHOLE_NUMBER_SQL
+from tallyflow.plans.validation import validated_messages
 from tallyflow.sinks.files import write_files
 from tallyflow.sinks.keyvalue import KeyValueTable
 from tallyflow.sinks.tables import create_table_if_absent, insert_batch_partition
-from tallyflow.sources.tables import dataset_path, load, register_lookups
-from tallyflow.sources.topics import payload_text, read_message_files, read_topic
+from tallyflow.sources.files import write_marker
+from tallyflow.sources.tables import dataset_path, load, register_lookups, tables_version
+from tallyflow.sources.topics import POSITION, payload_text, read_message_files, read_topic
 from tallyflow.streaming.changelog import BATCH_COL, BatchFolderWriter, current_from_changelog, read_changelog
-from tallyflow.streaming.runner import run_until_caught_up
+from tallyflow.streaming.runner import run_planned
 
 # Lookup tables that configured SQL reads by name, unless a job names others.
 LOOKUPS = (DEPARTMENTS,)
@@ -119,16 +122,28 @@ def shape_view(messages: DataFrame, names: list[str]) -> DataFrame:
     return text.select(arr.alias("__f")).where(F.size("__f") == len(names)).select(*bind_fields("__f", names))
 
 
-def run_sql_chain(session: SparkSession, steps: list[SqlStep]) -> list[tuple[SqlStep, DataFrame]]:
-    """Run SQL steps in order; each result is registered under its
-    ``res_table`` so later steps can read it."""
-    out = []
-    for step in steps:
-        df = session.sql(step.sql)
-        if step.res_table:
-            df.createOrReplaceTempView(step.res_table)
-        out.append((step, df))
-    return out
+@contextmanager
+def sql_chain(session: SparkSession, steps: list[SqlStep]) -> Iterator[list[tuple[SqlStep, DataFrame]]]:
+    """Results of SQL steps run in order, each under its ``res_table`` for later steps.
+
+    A result with several readers (later steps and its own sink) is computed
+    once and held until the block ends.
+    """
+    results, held = [], []
+    try:
+        for i, step in enumerate(steps):
+            df = session.sql(step.sql)
+            if step.res_table:
+                name = re.compile(rf"\b{re.escape(step.res_table)}\b", re.IGNORECASE)
+                readers = sum(bool(name.search(later.sql)) for later in steps[i + 1 :]) + (step.save_type is not None)
+                if readers > 1:
+                    held.append(df.persist())
+                df.createOrReplaceTempView(step.res_table)
+            results.append((step, df))
+        yield results
+    finally:
+        for df in held:
+            df.unpersist()
 
 
 class Sinks:
@@ -227,9 +242,9 @@ def _chain_job(spark: SparkSession, data_dir: str, sql_id: int, view: str, names
     session = sql_session(spark)
     _register_inputs(session, data_dir, None, {view: names})
     steps = load_steps(load(session, data_dir, "sql_steps"), sql_id)
-    results = run_sql_chain(session, steps)
     sinks = Sinks(session, run_folder(spark, job))
-    deliveries = route_results(results, sinks)
+    with sql_chain(session, steps) as results:
+        deliveries = route_results(results, sinks)
     return session, results, sinks, deliveries
 
 
@@ -260,7 +275,8 @@ def result_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in load(session, data_dir, "task_specs").orderBy("id").collect():
         p = load_pipeline(session, data_dir, int(r["id"]))
         _register_inputs(session, data_dir, None, {p.rules.temp_view: p.rules.names})
-        records += route_results(run_sql_chain(session, p.steps), sinks)
+        with sql_chain(session, p.steps) as results:
+            records += route_results(results, sinks)
     return session.createDataFrame(records, DELIVERY_SCHEMA)
 
 
@@ -334,39 +350,65 @@ def topic_stream(session: SparkSession, connection: Connection | None, landed: s
     return messages.where(F.col("topic").isin(list(connection.topics))) if connection else messages
 
 
-def run_task(session: SparkSession, p: Pipeline, source: Callable[[], DataFrame], root: str) -> DataFrame:
-    """Run a task until it has caught up with its topics; returns its last step's result.
+def run_clean_batches(p: Pipeline, source: Callable[[], DataFrame], root: str, version: Callable[[], object], deliver: Callable[[DataFrame, int], None]) -> None:
+    """Run a task's stream until caught up, reading and validating each batch once.
 
-    One query quarantines rejected records to the rule set's dirty path, or
-    discards them. Another runs the SQL on the clean ones: ``cumulative`` tasks
-    as one running aggregate, whose current totals are returned; ``per_batch``
-    tasks on each micro-batch, whose delivered rows are returned. Checkpoints
-    and results lie below ``root``: a run with the same root goes on where the
-    last one stopped.
+    Rejected records go to the rule set's dirty path, in a folder per batch
+    that a replay overwrites, or are discarded. ``deliver`` gets the clean
+    ones. ``source`` is called again when ``version`` changes.
     """
-    from tallyflow.operators.quality import clean_side
-    from tallyflow.plans.validation import quarantine_stream, validated_messages
+    rules = p.rules
+    quarantine = under(root, rules.dirty_save_path or f"quarantine/{rules.temp_view}")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if rules.saves_dirty:
+                dirty_side(batch, "text", POSITION).write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COL}={batch_id}")
+            deliver(clean_side(batch, "text", rules.rules, []), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_planned(lambda: validated_messages(source(), rules), split, f"{root}/checkpoint", version=version)
+
+
+def run_task(session: SparkSession, p: Pipeline, source: Callable[[], DataFrame], root: str, version: Callable[[], object] = lambda: None) -> DataFrame:
+    """Run a task until it has caught up with its topics; returns its last step's result.
 
+    The SQL of ``per_batch`` tasks runs on the clean records of each
+    micro-batch; their delivered rows are returned. ``cumulative`` tasks
+    save the clean records and keep one running aggregate over them, whose
+    current totals are returned. Checkpoints and results lie below ``root``: a
+    run with the same root goes on where the last one stopped. ``source``
+    registers the lookup tables and is called again when ``version`` changes.
+    """
     view = p.rules.temp_view
-    quarantine_stream(source(), p.rules, under(root, p.rules.dirty_save_path or f"quarantine/{view}"), f"{root}/checkpoint-quarantine")
-    clean = clean_side(validated_messages(source(), p.rules), "text", p.rules.rules, [])
     sinks = Sinks(session, f"{root}/results")
     changelog = BatchFolderWriter(f"{root}/changelog", query_id=f"task{p.task.id}")
 
     if p.task.mode == "cumulative":
         if len(p.steps) != 1:
             raise ValueError("a cumulative task runs exactly one SQL step (one running aggregate)")
-        clean.createOrReplaceTempView(view)
         step = p.steps[0]
-        running = session.sql(step.sql)
         can_read_back = step.save_type in (SAVE_TABLE, SAVE_KEY_VALUE, SAVE_FILES)
+        clean = f"{root}/clean"
+        # the totals start only when all batches are committed, so they never see one that is written again
+        run_clean_batches(p, source, root, version, lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{clean}/{BATCH_COL}={batch_id}"))
+        write_marker(session, f"{clean}/_complete")
+
+        def totals() -> DataFrame:
+            source()
+            records = session.readStream.schema(", ".join(f"`{name}` STRING" for name in p.rules.names)).option("recursiveFileLookup", "true")
+            records.parquet(clean).createOrReplaceTempView(view)
+            return session.sql(step.sql)
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             sinks.deliver(batch, step, batch_id)
             if not can_read_back:
                 changelog(batch, batch_id)
 
-        run_until_caught_up(running.writeStream.outputMode("update").foreachBatch(deliver), f"{root}/checkpoint")
+        run_planned(totals, deliver, f"{root}/checkpoint-totals", "update", version)
+        running = totals()
         if can_read_back:
             return sinks.current_totals(running, step)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in running.schema.fields)
@@ -374,11 +416,11 @@ def run_task(session: SparkSession, p: Pipeline, source: Callable[[], DataFrame]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView(view)
-        results = run_sql_chain(batch.sparkSession, p.steps)
-        route_results(results, sinks, batch_id)
-        changelog(results[-1][1], batch_id)
+        with sql_chain(batch.sparkSession, p.steps) as results:
+            route_results(results, sinks, batch_id)
+            changelog(results[-1][1], batch_id)
 
-    run_until_caught_up(clean.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
+    run_clean_batches(p, source, root, version, per_batch)
     return session.read.parquet(f"{root}/changelog").drop("query_id", BATCH_COL)
 
 
@@ -400,10 +442,14 @@ def configured_stream_job(
     session = sql_session(spark)
     p = load_pipeline(session, data_dir, task_id)
     apply_settings(session, p.connection)
-    register_lookups(session, data_dir, lookups)
     landed = None if from_brokers else messages_path or dataset_path(data_dir, MESSAGES)
     root = storage_root or run_folder(spark, f"configured_stream_job_{task_id}")
-    return run_task(session, p, lambda: topic_stream(session, p.connection, landed), root)
+
+    def source() -> DataFrame:
+        register_lookups(session, data_dir, lookups)
+        return topic_stream(session, p.connection, landed)
+
+    return run_task(session, p, source, root, tables_version(session, data_dir, lookups))
 
 
 RUNNING = 1
@@ -439,35 +485,32 @@ def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, t
     Returns task_id, res_table, dno, ename and records over all batches:
     the sum of a step's counts, or its number of rows if it counts nothing.
     """
-    from tallyflow.operators.quality import clean_side
-    from tallyflow.plans.validation import quarantine_stream, validated_messages
-
     session = sql_session(spark)
     run = run_folder(spark, "configured_batches")
-    register_lookups(session, data_dir, LOOKUPS)
     for task_id in task_ids:
         p = load_pipeline(session, data_dir, task_id)
         root = f"{run}/task_{task_id}"
         sinks = Sinks(session, f"{root}/results")
 
-        source = lambda: topic_stream(session, p.connection, messages_path, max_files_per_trigger=1)
+        def source() -> DataFrame:
+            register_lookups(session, data_dir, LOOKUPS)
+            return topic_stream(session, p.connection, messages_path, max_files_per_trigger=1)
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             batch.createOrReplaceTempView(p.rules.temp_view)
-            results = [(step, df) for step, df in run_sql_chain(batch.sparkSession, p.steps) if step.save_type is not None]
-            route_results(results, sinks, batch_id)
-            for step, df in results:
-                counts = df.columns[-1] if df.schema[-1].dataType.typeName() == "long" else None
-                rows = df.select(
-                    F.col("dno").cast("string").alias("dno"),
-                    (F.col("ename") if "ename" in df.columns else F.lit(None)).cast("string").alias("ename"),
-                    (F.col(counts) if counts else F.lit(1)).cast("bigint").alias("records"),
-                )
-                BatchFolderWriter(f"{run}/delivered", f"{task_id}-{step.res_table}")(rows.groupBy("dno", "ename").agg(F.sum("records").alias("records")), batch_id)
-
-        quarantine_stream(source(), p.rules, under(root, p.rules.dirty_save_path or "quarantine"), f"{root}/checkpoint-quarantine")
-        clean = clean_side(validated_messages(source(), p.rules), "text", p.rules.rules, [])
-        run_until_caught_up(clean.writeStream.foreachBatch(deliver), f"{root}/checkpoint")
+            with sql_chain(batch.sparkSession, p.steps) as results:
+                saved = [(step, df) for step, df in results if step.save_type is not None]
+                route_results(saved, sinks, batch_id)
+                for step, df in saved:
+                    counts = df.columns[-1] if df.schema[-1].dataType.typeName() == "long" else None
+                    rows = df.select(
+                        F.col("dno").cast("string").alias("dno"),
+                        (F.col("ename") if "ename" in df.columns else F.lit(None)).cast("string").alias("ename"),
+                        (F.col(counts) if counts else F.lit(1)).cast("bigint").alias("records"),
+                    )
+                    BatchFolderWriter(f"{run}/delivered", f"{task_id}-{step.res_table}")(rows.groupBy("dno", "ename").agg(F.sum("records").alias("records")), batch_id)
+
+        run_clean_batches(p, source, root, tables_version(session, data_dir, LOOKUPS), deliver)
     log = read_changelog(session, f"{run}/delivered", "dno STRING, ename STRING, records BIGINT")
     step = F.split("query_id", "-", 2)
     return log.groupBy(step[0].cast("int").alias("task_id"), step[1].alias("res_table"), "dno", "ename").agg(F.sum("records").alias("records"))

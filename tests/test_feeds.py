@@ -8,7 +8,7 @@ import shutil
 
 import pytest
 from conftest import assert_same_rows, data_dir, duck, duck_rows, rows_of
-from test_streaming import write_messages
+from test_streaming import Renovating, write_messages
 
 from tallyflow.plans import mixed_feed, orders, pipeline
 from tallyflow.sources.topics import read_message_files
@@ -71,3 +71,19 @@ def test_messages_go_to_the_table_of_their_shape(spark, scratch):
         (5, "rejects", None, None, None, "a,b,c"),
         (6, "ids", None, None, "8", None),
     ]
+
+
+def test_configured_job_uses_departments_changed_between_batches(spark, scratch, monkeypatch):
+    folder = data_dir("sf0.001")
+    for name in set(os.listdir(folder)) - {"departments.parquet"}:
+        os.symlink(f"{folder}/{name}", f"{scratch}/{name}")
+    table = lambda name: spark.createDataFrame([(10, name)], "id int, name string").write.mode("overwrite").parquet(f"{scratch}/departments.parquet")
+    table("sales")
+    for i in range(2):
+        write_messages(f"{scratch}/in", f"m{i}.parquet", ["10,ann", "not a record"], first_offset=2 * i)
+    monkeypatch.setattr(Renovating, "change", staticmethod(lambda: table("labs")))
+    monkeypatch.setattr(Renovating, "last", "dept_member_counts")
+    monkeypatch.setattr(Renovating, "done", False)
+    monkeypatch.setattr(pipeline, "BatchFolderWriter", Renovating)
+    counts = pipeline.configured_batches(spark, scratch, f"{scratch}/in", task_ids=(3,)).filter("res_table = 'dept_member_counts'")
+    assert rows_of(counts.select("dno", "records")) == [("labs", 1), ("sales", 1)]

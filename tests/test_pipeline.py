@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from conftest import rows_of
 
-from tallyflow.plans.pipeline import SqlStep, run_sql_chain, sql_session, task_config_check
+from tallyflow.plans.pipeline import SqlStep, sql_chain, sql_session, task_config_check
 
 
 def _write(spark, folder, name, rows, ddl):
@@ -44,5 +44,20 @@ def test_sql_chain_reads_earlier_steps_and_casts_leniently(spark):
         SqlStep(3, 1, "select d.name as dno, m.ename from members m join departments d on d.id = m.dno", "named", None),
         SqlStep(3, 2, "select dno, count(*) as members from named group by dno", "counts", 1),
     ]
-    results = run_sql_chain(session, steps)
-    assert rows_of(results[-1][1]) == [("ops", 1), ("sales", 2)]
+    with sql_chain(session, steps) as results:
+        assert rows_of(results[-1][1]) == [("ops", 1), ("sales", 2)]
+
+
+def test_sql_step_with_several_readers_is_computed_once(spark):
+    session = sql_session(spark)
+    calls = spark.sparkContext.accumulator(0)
+    session.udf.register("counted", lambda x: calls.add(1) or x, "long")
+    steps = [
+        SqlStep(1, 1, "select counted(id) as id from range(10)", "first", 0),
+        SqlStep(1, 2, "select sum(id) as total from FIRST", "totals", 0),
+        SqlStep(1, 3, "select id * total as share from first cross join totals", "shares", 0),
+    ]
+    with sql_chain(session, steps) as results:
+        assert [len(df.collect()) for _, df in results] == [10, 1, 10]
+    assert calls.value == 10
+    assert not any(df.is_cached for _, df in results)

@@ -144,13 +144,14 @@ def test_idle_stream_stops_at_shutdown(spark, scratch):
 
 
 class Renovating(BatchFolderWriter):
-    """Changes the departments while the first batch is written."""
+    """Changes the departments once, after the first batch of the query named ``last``."""
 
-    change = staticmethod(lambda: None)
+    last, change, done = "", staticmethod(lambda: None), False
 
     def __call__(self, batch, batch_id):
         super().__call__(batch, batch_id)
-        if batch_id == 0:
+        if self.query_id.endswith(self.last) and not Renovating.done:
+            Renovating.done = True
             self.change()
 
 
@@ -163,6 +164,7 @@ def test_rollup_uses_departments_changed_between_batches(spark, scratch, monkeyp
     _dim(spark).write.parquet(table)
     new = spark.createDataFrame([(30, "labs")], "id int, name string")
     monkeypatch.setattr(Renovating, "change", staticmethod(lambda: new.write.mode(mode).parquet(table)))
+    monkeypatch.setattr(Renovating, "done", False)
     monkeypatch.setattr(rollups, "BatchFolderWriter", Renovating)
     totals = rollups.dept_salary_rollup(spark, scratch, max_files_per_trigger=1)
     # totals delivered before the change stay; the second batch knows department 30, and 10 only if it was kept
