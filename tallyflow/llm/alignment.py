@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -37,6 +38,8 @@ BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Most vectors that are added up in one place.
 BRANCHES = 16
 SLICE = 1_000_000
+# Ids are kept in two bytes each, which both vocabularies fit.
+ID = np.dtype("<u2")
 # How byte-level BPE splits a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -96,6 +99,8 @@ class Tokenizers:
         self.a = Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        if max(len(self.a_sizes), len(self.b_sizes)) > np.iinfo(ID).max + 1:
+            raise ValueError("vocabularies may have 65,536 tokens at most")
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -143,14 +148,14 @@ class Aligned:
     """
 
     def __init__(self, batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.a, self.b = (batch.column(name).flatten().to_numpy() for name in ("a", "b"))
+        self.a, self.b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), ID).astype(np.int64) for name in ("a", "b"))
         # all documents end together in both, so one running sum serves the batch
         ends = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
         at = np.searchsorted(ends[1], ends[0])
         self.a_last = np.flatnonzero(ends[1][at] == ends[0])
         self.b_last = at[self.a_last]
         self.links = link_keys(self.a[self.a_last], self.b[self.b_last])
-        self.a_counts, self.b_counts = (batch.column(name).value_lengths().to_numpy() for name in ("a", "b"))
+        self.a_counts, self.b_counts = (pc.binary_length(batch.column(name)).to_numpy() // ID.itemsize for name in ("a", "b"))
         # where each document's groups begin
         self.firsts = np.searchsorted(self.a_last, np.concatenate([[0], np.cumsum(self.a_counts)]))
 
@@ -190,11 +195,11 @@ def align(spark: SparkSession, docs: DataFrame, byte_vocabulary: str, piece_mode
         both = tokenizers(*shared.value)
         for batch in slices(batches, 1, SLICE):
             ids = [both.encode(text) for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            a, b = zip(*ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(a, pa.list_(pa.int32())), pa.array(b, pa.list_(pa.int32()))], ["doc_id", "a", "b"])
+            packed = [pa.array([np.array(x, ID).tobytes() for x in column], pa.binary()) for column in zip(*ids)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *packed], ["doc_id", "a", "b"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    encoded = docs.select("doc_id", whole_text().alias("text")).mapInArrow(encode, f"doc_id {id_type}, a array<int>, b array<int>")
+    encoded = docs.select("doc_id", whole_text().alias("text")).mapInArrow(encode, f"doc_id {id_type}, a binary, b binary")
     encoded = written(spark, encoded, "alignment-tokens")
 
     both = tokenizers(*files)
