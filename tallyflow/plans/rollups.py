@@ -38,6 +38,7 @@ from tallyflow.sources.tables import dataset_path, tables_version
 from tallyflow.sources.topics import POSITION, read_message_files
 from tallyflow.streaming.changelog import (
     BatchFolderWriter,
+    Totals,
     current_from_changelog,
     read_changelog,
 )
@@ -86,9 +87,9 @@ def deliver_totals(
     earlier one resumes from its positions and totals.
     """
     root = storage_root or run_folder(spark, job)
-    sink = BatchFolderWriter(f"{root}/changelog", query_id=job, fmt=fmt)
+    sink = Totals(f"{root}/changelog", job, schema, keys, fmt)
     run_planned(plan, sink, f"{root}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]), stop)
-    return current_from_changelog(read_changelog(spark, f"{root}/changelog", schema, fmt), keys)
+    return sink.current(spark)
 
 
 def dept_salary_rollup(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import signal
 import subprocess
 import threading
@@ -17,7 +18,8 @@ from pyspark.errors import StreamingQueryException
 from tallyflow.plans import rollups
 from tallyflow.plans.rollups import TOTALS_SCHEMA, department_bucket_totals
 from tallyflow.sources.topics import read_message_files
-from tallyflow.streaming.changelog import BatchFolderWriter, current_from_changelog, read_changelog
+from tallyflow.streaming import changelog
+from tallyflow.streaming.changelog import BatchFolderWriter, Totals, current_from_changelog, read_changelog
 from tallyflow.streaming.merge import KeyedSnapshotTable
 from tallyflow.streaming.runner import StopRequests, run_planned, run_until_caught_up
 
@@ -165,7 +167,7 @@ def test_rollup_uses_departments_changed_between_batches(spark, scratch, monkeyp
     new = spark.createDataFrame([(30, "labs")], "id int, name string")
     monkeypatch.setattr(Renovating, "change", staticmethod(lambda: new.write.mode(mode).parquet(table)))
     monkeypatch.setattr(Renovating, "done", False)
-    monkeypatch.setattr(rollups, "BatchFolderWriter", Renovating)
+    monkeypatch.setattr(changelog, "BatchFolderWriter", Renovating)
     totals = rollups.dept_salary_rollup(spark, scratch, max_files_per_trigger=1)
     # totals delivered before the change stay; the second batch knows department 30, and 10 only if it was kept
     assert rows_of(totals) == [("10", "2024-03-01 09:00:00", 200.0 if mode == "append" else 100.0), ("30", "2024-03-01 09:00:00", 7.0)]
@@ -182,3 +184,14 @@ def test_failing_stream_is_not_repeated(spark, scratch):
     with pytest.raises(StreamingQueryException):
         run_planned(lambda: read_message_files(spark, f"{scratch}/in", True), sink, f"{scratch}/c", version=lambda: 1)
     assert calls == [0]
+
+
+def test_totals_are_read_from_a_snapshot_and_newer_batches(spark, scratch):
+    totals = Totals(f"{scratch}/log", "q", "k STRING, total DOUBLE", ["k"], every=3)
+    assert totals.current(spark).count() == 0
+    for n in range(8):
+        for value in (-1.0, float(n)):  # the second time is a replay
+            totals(spark.createDataFrame([("all", value), (f"k{n % 4}", value)], "k string, total double"), n)
+    assert rows_of(totals.current(spark)) == [("all", 7.0), ("k0", 4.0), ("k1", 5.0), ("k2", 6.0), ("k3", 7.0)]
+    read = {re.search("(batch_id|upto)=[0-9]+", file)[0] for file in totals.current(spark).inputFiles()}
+    assert read == {"upto=5", "batch_id=6", "batch_id=7"}
