@@ -135,17 +135,17 @@ def _names(label: str) -> set[str]:
 def is_aside(path: str) -> bool:
     """Whether a path leads outside the article: to menus, adverts, comments and so on."""
     steps = path.split("/")
-    main = max((i for i, step in enumerate(steps) if step.split(".")[0] in MAIN), default=0)
+    main = max((i for i, step in enumerate(steps) if step.split(".")[0] in MAIN), default=-1)
     for i, step in enumerate(steps):
         tag, *whole = step.split(".")
         names = _names(step)
         if tag in ASIDE or names & OUTER_NAMES:
             return True
-        if tag == "header" and not main:
+        if tag == "header" and main < 0:
             return True
         if i < main and ASIDE_NAMES & set(whole):
             return True
-        if i >= main and names & ASIDE_NAMES - ({"header"} if main else set()):
+        if i >= main and names & ASIDE_NAMES - ({"header"} if main >= 0 else set()):
             return True
     return False
 

@@ -24,6 +24,12 @@ def test_article_by_template(spark):
     assert pages.main_text(spark, spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_headline_in_the_header_of_an_outermost_article_stays(spark):
+    page = "<article><header><h1>Headline</h1></header><p>Body text</p></article>"
+    rows = spark.createDataFrame([(1, "http://one.example/", page), (2, "http://two.example/", f"<html><body><header>Site</header>{page}</body></html>")], "page_id long, url string, html string")
+    assert {r.text for r in pages.main_text(spark, rows).collect()} == {"Headline\nBody text"}
+
+
 def test_copied_articles_are_no_template(spark):
     # made-up pages of hosts that mark nothing; some pages carry the same article, with other adverts
     story = [f"Paragraph {i} of the shared story, " + "long enough to be the article " * 3 for i in range(4)]
