@@ -14,6 +14,7 @@ from tallyflow.plans.common import PARSED_MESSAGES_SQL, keyed_amounts, messages_
 from tallyflow.sinks.keyvalue import KeyValueTable
 from tallyflow.sources.topics import POSITION
 from tallyflow.streaming.changelog import BatchFolderWriter, current_from_changelog, read_changelog
+from tallyflow.streaming.deliveries import first_deliveries
 from tallyflow.streaming.runner import run_until_caught_up
 
 KEY_TOTALS_SCHEMA = "a STRING, total DOUBLE"
@@ -22,7 +23,7 @@ KEY_TOTALS_SCHEMA = "a STRING, total DOUBLE"
 def key_totals(messages: DataFrame, dedupe: bool = False) -> DataFrame:
     """Sum of ``b`` per key ``a`` (batch or stream)."""
     if dedupe:
-        messages = messages.dropDuplicates(POSITION)
+        messages = first_deliveries(messages.select(*POSITION, "value"))
     return keyed_sum(keyed_amounts(messages).select("a", "b"), ["a"], "b")
 
 

@@ -42,6 +42,7 @@ from tallyflow.streaming.changelog import (
     current_from_changelog,
     read_changelog,
 )
+from tallyflow.streaming.deliveries import first_deliveries
 from tallyflow.streaming.runner import StopRequests, run_planned
 
 TOTALS_SCHEMA = "dno STRING, bucket STRING, total DOUBLE"
@@ -62,7 +63,7 @@ def department_bucket_totals(
     redelivered messages (same topic, partition and offset) count once.
     """
     if dedupe:
-        messages = messages.dropDuplicates(POSITION)
+        messages = first_deliveries(messages.select(*POSITION, "value"))
     events = employee_events(messages)
     joined = join_dimension(events.select("hdate", "sal", "dno"), dim, "dno", "id")
     return bucketed_sum(joined, ["dno"], "hdate", "sal", width)
@@ -124,9 +125,8 @@ def rollup_exactly_once(spark: SparkSession, data_dir: str, width: int = 300) ->
     """The flagship rollup counting each broker message once.
 
     Redelivered copies share topic, partition and offset; the stream drops
-    them with a keyed de-duplication before parsing. Its state holds one
-    entry per position seen; bound it on unbounded topics with a watermark
-    on broker time when redeliveries are known to arrive within a horizon.
+    them before parsing, however late they arrive. Its state holds the runs
+    of offsets seen, so it grows with their gaps, not with the messages.
     """
     plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width, dedupe=True)
     return deliver_totals(spark, data_dir, plan, "rollup_exactly_once")
