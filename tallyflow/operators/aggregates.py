@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.calendar import mysql_date_format
 from tallyflow.functions.numbers import to_double
 from tallyflow.functions.times import EVENT_TIME_FORMAT, bucket_start, epoch_seconds, format_utc
+from tallyflow.operators.skew import HOT_SHARE, hot_key_hashes, salt_of_hot
 
 
 def _col(c: Column | str) -> Column:
@@ -76,19 +77,21 @@ def salted_sum(
     salts: int = 16,
     salt_by: Sequence[str] | None = None,
     as_type: str = "double",
+    min_share: float = HOT_SHARE,
 ) -> DataFrame:
-    """Two-level sum that spreads every key over ``salts`` sub-groups first.
+    """:func:`keyed_sum` with the hot keys spread over ``salts`` sub-groups.
 
-    The salt is a hash of ``salt_by`` (default: all columns), so it is
-    stable when a batch is recomputed. The first level groups by key and
-    salt, the second merges the partial totals; the result equals
-    :func:`keyed_sum`.
+    A first pass finds the keys with at least ``min_share`` of the rows. If
+    there are none, this is the plain sum. Otherwise hot keys are grouped by
+    key and salt, and a second level merges the partial totals; every other
+    key is one group from the start. The salt is a hash of ``salt_by``
+    (default: all columns), so it is stable when a task is repeated.
     """
-    cols = list(salt_by) if salt_by else df.columns
-    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*cols), F.lit(int(salts))))
-    part = salted.groupBy(*keys, "__salt").agg(
-        F.sum(amount(value, as_type)).alias("__part"),
-    )
+    hot = hot_key_hashes(df, keys, min_share)
+    if not hot:
+        return keyed_sum(df, keys, value, as_type)
+    salt = salt_of_hot(keys, hot, salts, list(salt_by) if salt_by else df.columns)
+    part = df.withColumn("__salt", salt).groupBy(*keys, "__salt").agg(F.sum(amount(value, as_type)).alias("__part"))
     return part.groupBy(*keys).agg(F.sum("__part").cast("double").alias("total"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.numbers import whole_number
+from tallyflow.operators.skew import HOT_SHARE, hot_key_hashes, is_hot, salt_of_hot
 
 # Dimensions larger than this are joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -53,12 +54,31 @@ def join_dimension(
     space ignored, fraction dropped) and compared with ``dim_key``. Records
     without a match are dropped; a key repeated in the dimension multiplies
     its records. The record's own key text is kept as written; ``select``
-    names dimension columns to add.
+    names dimension columns to add. A dimension beyond ``broadcast_limit``
+    is shuffled, with hot keys spread over many tasks (:func:`join_spread`).
     """
     jk = "__dim_key"
     d = dim.select(F.col(dim_key).cast(key_type).cast("bigint").alias(jk), *[F.col(c) for c in select]).where(F.col(jk).isNotNull())
     r = records.withColumn(jk, _record_key(key, key_type))
-    return r.join(broadcast_if_small(d, broadcast_limit), jk, "inner").drop(jk)
+    if records.isStreaming or estimated_bytes(d) <= broadcast_limit:
+        return r.join(broadcast_if_small(d, broadcast_limit), jk, "inner").drop(jk)
+    return join_spread(r, d, jk).drop(jk)
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: str, salts: int = 64, min_share: float = HOT_SHARE) -> DataFrame:
+    """Inner equi-join of two large tables in which a few keys may fill much of ``left``.
+
+    A first pass over ``left``'s keys finds those with at least ``min_share``
+    of its rows. Their rows are dealt to ``salts`` groups, and only ``right``'s
+    rows for these keys are copied to each group. Rows are dealt by all of
+    their columns, so rows that are equal in full stay together.
+    """
+    hot = hot_key_hashes(left, [key], min_share)
+    if not hot:
+        return left.join(right, key)
+    salted = left.withColumn("__salt", salt_of_hot([key], hot, salts, left.columns))
+    groups = F.when(is_hot([key], hot), F.sequence(F.lit(0), F.lit(int(salts) - 1))).otherwise(F.array(F.lit(0)))
+    return salted.join(right.withColumn("__salt", F.explode(groups)), [key, "__salt"]).drop("__salt")
 
 
 def unmatched_records(

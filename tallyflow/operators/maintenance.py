@@ -59,7 +59,9 @@ def compact_partitions(
     """
     src = spark.read.format(fmt).load(source_path)
     cols = list(partition_cols)
-    sizes = broadcast_if_small(files_per_partition(spark, source_path, cols, target_bytes))
+    counts = files_per_partition(spark, source_path, cols, target_bytes)
+    # one row per table partition, as in the file listing on the driver; as local rows their true size is known
+    sizes = broadcast_if_small(spark.createDataFrame(counts.collect(), counts.schema))
     data_cols = [c for c in src.columns if c not in cols]
     bucketed = src.join(sizes, cols).withColumn("__bucket", F.pmod(F.xxhash64(*data_cols), F.col("__files")))
     out = bucketed.repartition(*[F.col(c) for c in cols], F.col("__bucket")).drop("__files", "__bucket")

@@ -200,11 +200,11 @@ def dept_salary_rollup_backfill(spark: SparkSession, data_dir: str, width: int =
 
 
 def salted_dept_rollup(spark: SparkSession, data_dir: str, salts: int = 16, width: int = 300) -> DataFrame:
-    """The rollup with every group spread over ``salts`` sub-groups first.
+    """The rollup with hot groups spread over ``salts`` sub-groups first.
 
-    The salt is a hash of the message position, so a hot department's
-    records are summed by many tasks before the per-group merge. The totals
-    equal the unsalted rollup for any ``salts``.
+    The salt is a hash of the message position, so the records of a hot
+    department and bucket are summed by many tasks before they are merged.
+    The totals equal the unsalted rollup for any ``salts``.
     """
     msgs = messages_batch(spark, data_dir)
     events = employee_events(msgs, keep=POSITION)
