@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.config import run_folder
 from tallyflow.functions.records import decode_utf8, field_count, is_valid_utf8
-from tallyflow.functions.times import floor_timestamp
+from tallyflow.functions.times import floor_timestamp, utc_date
+from tallyflow.operators import delays as waits
 from tallyflow.operators import offsets as ops
 from tallyflow.operators.latest import latest_per_key
 from tallyflow.operators.sketches import heavy_hitters
@@ -115,6 +116,32 @@ def commit_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.commit_resets(_commits(spark, data_dir))
 
 
+def processing_delay_report(spark: SparkSession, data_dir: str, goal_seconds: float = 5) -> DataFrame:
+    """How long messages waited for each consumer group, per topic and UTC day.
+
+    Counts the messages, those processed, and those processed within
+    ``goal_seconds`` of their broker time, with the median and the longest
+    delay in seconds. A message is processed at the group's first commit
+    beyond it.
+    """
+    keys = ["group_id", "topic", "day"]
+    times = waits.processing_times(messages_batch(spark, data_dir), _commits(spark, data_dir))
+    waited = F.unix_micros("processed_at") - F.unix_micros("timestamp")
+    delays = times.select("group_id", "topic", utc_date(F.unix_seconds("timestamp")).alias("day"), waited.alias("delay"))
+    # written once, as the medians read the counts twice
+    path = f"{run_folder(spark, 'processing_delay_report')}/delays"
+    delays.groupBy(*keys, "delay").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    totals = counts.groupBy(*keys).agg(
+        F.sum("n").alias("messages"),
+        F.coalesce(F.sum(F.when(F.col("delay").isNotNull(), F.col("n"))), F.lit(0)).alias("processed"),
+        F.coalesce(F.sum(F.when(F.col("delay") <= goal_seconds * 1_000_000, F.col("n"))), F.lit(0)).alias("in_time"),
+        (F.max("delay") / 1_000_000).alias("max_delay"),
+    )
+    medians = waits.lower_medians(counts, keys, "delay", "n")
+    return totals.join(medians, keys, "left").select(*keys, "messages", "processed", "in_time", (F.col("median") / 1_000_000).alias("median_delay"), "max_delay")
+
+
 def topic_compacted_view(spark: SparkSession, data_dir: str, topic: str = "staff-feed") -> DataFrame:
     """The topic as a compacted log: newest message per key, NULL payload deletes.
 
@@ -209,6 +236,16 @@ WITH d AS (SELECT DISTINCT group_id, topic, "partition", committed_at, committed
 l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at, committed_offset DESC) AS previous_offset FROM d)
 SELECT group_id, topic, "partition", committed_at, committed_offset, previous_offset, previous_offset - committed_offset AS rewind
 FROM l WHERE committed_offset < previous_offset"""
+PROCESSING_DELAY_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
+g AS (SELECT DISTINCT group_id, topic, "partition" FROM offset_commits),
+w AS (SELECT group_id, topic, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+             (SELECT min(epoch_us(committed_at)) FROM offset_commits c WHERE c.group_id = g.group_id AND c.topic = m.topic
+              AND c."partition" = m."partition" AND c.committed_offset > m."offset") - epoch_us("timestamp") AS delay
+      FROM m JOIN g USING (topic, "partition"))
+SELECT group_id, topic, day, count(*) AS messages, count(delay) AS processed, count(*) FILTER (WHERE delay <= 5000000) AS in_time,
+       quantile_disc(delay, 0.5) / 1e6 AS median_delay, max(delay) / 1e6 AS max_delay
+FROM w GROUP BY ALL"""
 INVALID_UTF8_MESSAGES_SQL = """
 SELECT topic, "partition", "offset", CAST(octet_length(value) AS INTEGER) AS bytes
 FROM topic_messages WHERE value IS NOT NULL AND try(decode(value)) IS NULL"""
