@@ -7,7 +7,7 @@ are groups of their own).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.config import run_folder
@@ -105,6 +105,71 @@ def employee_department_history(spark: SparkSession, data_dir: str) -> DataFrame
     return department_periods(employee_events(messages_batch(spark, data_dir), keep=["timestamp", "topic", "partition", "offset"]))
 
 
+def staffing_changes(events: DataFrame) -> DataFrame:
+    """What each day changed in each department: employees, payroll, joiners and leavers.
+
+    Takes employee events with their position and broker time. An employee
+    stands where the day's last record puts them. Of a whole history, only
+    one row per employee and day is sorted. Salaries are added as decimals,
+    so that later days can subtract them without a rest; those of 10^18 and
+    more, counted by ``large``, are added as doubles.
+    """
+    position = ["timestamp", "topic", "partition", "offset"]
+    at, sal = epoch_seconds("hdate"), to_double("sal")
+    # as a generated row, the values are read once
+    values = F.struct("eno", utc_date(at).alias("day"), at.alias("at"), whole_number("dno").alias("department"), sal.alias("sal"))
+    read = events.select(*position, F.inline(F.array(values))).dropna(subset=["eno", "day", "department", "sal"])
+    finite = read.where(F.abs("sal") < float("inf"))
+    ends = latest_per_key(finite, ["eno", "day"], ["at", *position], columns=["department", "sal"])
+    days = Window.partitionBy("eno").orderBy("day")
+    moves = ends.select("*", F.lag("department").over(days).alias("old"), F.lag("sal").over(days).alias("old_sal"))
+    moved = (F.col("old").isNull() | (F.col("old") != F.col("department"))).cast("int")
+
+    def entry(department: str, sal: str, sign: int, joiners: Column, leavers: Column) -> Column:
+        large = F.abs(sal) >= 1e18
+        return F.struct(
+            F.col(department).alias("department"),
+            F.lit(sign).alias("employees"),
+            F.when(~large, F.col(sal) * sign).otherwise(0.0).cast("decimal(28,8)").alias("payroll"),
+            F.when(large, F.lit(sign)).otherwise(0).alias("large"),
+            F.when(large, F.col(sal) * sign).otherwise(0.0).alias("large_payroll"),
+            joiners.alias("joiners"),
+            leavers.alias("leavers"),
+        )
+
+    entries = F.array(entry("department", "sal", 1, moved, F.lit(0)), entry("old", "old_sal", -1, F.lit(0), moved))
+    measures = ["employees", "payroll", "large", "large_payroll", "joiners", "leavers"]
+    changes = moves.select("day", F.inline(entries)).where("department IS NOT NULL")
+    return changes.groupBy("day", "department").agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def department_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, payroll, joiners and leavers of every department at each day's end.
+
+    Lists the UTC days with readable events, and on each the departments
+    with an employee, joiner or leaver. The history is read once, to find
+    what each day changed; running totals then give the days' ends.
+    """
+    path = f"{run_folder(spark, 'department_daily_snapshot')}/changes"
+    staffing_changes(employee_events(messages_batch(spark, data_dir), keep=["timestamp", "topic", "partition", "offset"])).write.parquet(path)
+    changes = spark.read.parquet(path)
+    listed = F.array(*[F.lit(r.day) for r in changes.select("day").distinct().orderBy("day").collect()]).cast("array<date>")
+    days = Window.partitionBy("department").orderBy("day")
+    upto = lambda measure: F.sum(measure).over(days)
+    payroll = upto("payroll").cast("double") + F.when(upto("large") > 0, upto("large_payroll")).otherwise(0.0)
+    ends = changes.select(
+        "department", F.col("day").alias("changed"), "joiners", "leavers",
+        upto("employees").alias("employees"), payroll.alias("payroll"), F.lead("day").over(days).alias("until"),
+    )
+    lasting = F.filter(listed, lambda day: (day >= F.col("changed")) & (F.col("until").isNull() | (day < F.col("until"))))
+    that_day = lambda measure: F.when(F.col("day") == F.col("changed"), F.col(measure)).otherwise(0).alias(measure)
+    return (
+        ends.withColumn("day", F.explode(lasting))
+        .select("day", "department", "employees", "payroll", that_day("joiners"), that_day("leavers"))
+        .where("employees > 0 OR joiners > 0 OR leavers > 0")
+    )
+
+
 EMPLOYEE_STATE_SCHEMA = "eno STRING, ename STRING, hdate STRING, sal STRING, dno STRING, updated_at TIMESTAMP"
 
 
@@ -158,3 +223,18 @@ EMPLOYEE_DEPARTMENT_HISTORY_SQL = (
     "SELECT eno, department, make_timestamp(secs * 1000000) AS valid_from,\n"
     "       make_timestamp(lead(secs) OVER (PARTITION BY eno ORDER BY secs) * 1000000) AS valid_to FROM s"
 )
+DEPARTMENT_DAILY_SNAPSHOT_SQL = (
+    "WITH " + EMPLOYEE_EVENTS_SQL + ",\n"
+    "r AS (SELECT *, " + EPOCH_SQL.format(c="hdate") + " AS secs, " + WHOLE_NUMBER_SQL.format(c="dno") + " AS department,\n"
+    "             try_cast(trim(sal) AS DOUBLE) AS pay FROM emp),\n"
+    """v AS (SELECT *, CAST(make_timestamp(secs * 1000000) AS DATE) AS day FROM r WHERE secs IS NOT NULL AND department IS NOT NULL AND isfinite(pay)),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM (SELECT DISTINCT day FROM v)),
+ends AS (SELECT d.day, v.eno, v.department, v.pay FROM days d JOIN v ON v.day <= d.day
+         QUALIFY row_number() OVER (PARTITION BY d.day, v.eno ORDER BY secs DESC, "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) = 1),
+old AS (SELECT d.day, e.eno, e.department FROM days d JOIN ends e ON e.day = d.before),
+stays AS (SELECT e.day, e.department, 1 AS employees, pay, CAST(o.eno IS NULL AS INT) AS joiners, 0 AS leavers
+          FROM ends e LEFT JOIN old o ON o.day = e.day AND o.eno = e.eno AND o.department = e.department
+          UNION ALL
+          SELECT o.day, o.department, 0, 0, 0, 1 FROM old o LEFT JOIN ends e ON o.day = e.day AND o.eno = e.eno AND o.department = e.department WHERE e.eno IS NULL)
+SELECT day, department, sum(employees) AS employees, sum(pay) AS payroll, sum(joiners) AS joiners, sum(leavers) AS leavers FROM stays GROUP BY ALL"""
+)
