@@ -9,6 +9,7 @@ the turn before, giving it another role and inserting an empty turn.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -69,15 +70,24 @@ def repair_roles(roles: list[str | None], costs: Costs = Costs()) -> tuple[int,
     return total, [step for taken in reversed(steps) for step in taken]
 
 
+def escaped(text: str) -> str:
+    """A text in which no ``<|`` is left, so it can't end its turn or start another.
+
+    A backslash goes between the two, also behind backslashes that are there
+    already. Taking one away again gives back the text.
+    """
+    return re.sub(r"<(\\*\|)", r"<\\\1", text)
+
+
 def render(roles: list[str | None], texts: list[str], costs: Costs = Costs()) -> tuple[int, int, str]:
     """Cost, number of turns and text of a repaired conversation.
 
     Each turn is ``<|role|>``, a newline, its text and ``<|end|>``; merged
-    texts are joined by a newline.
+    texts are joined by a newline. Such marks inside a text are escaped.
     """
     total, steps = repair_roles(roles, costs)
     turns: list[tuple[str, list[str]]] = []
-    waiting = iter(texts)
+    waiting = map(escaped, texts)
     for action, role in steps:
         if action == "merge":
             turns[-1][1].append(next(waiting))
@@ -116,7 +126,7 @@ def format_conversations(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         "turn",
-        F.lower(F.trim("role")).alias("role"),
+        F.lower(F.regexp_replace("role", r"^\s+|\s+$", "")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     ).distinct()
     dealt = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")

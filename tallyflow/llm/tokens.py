@@ -20,6 +20,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from tallyflow.llm.common import slices, whole_text
 from tallyflow.sources.tables import load
@@ -38,6 +41,19 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def newer_characters() -> tuple[regex.Pattern, regex.Pattern]:
+    """Letters and digits that are newer than Python's Unicode version.
+
+    The pattern module, the tokenizers library and Python follow different
+    versions. The second pattern holds the characters that the library takes
+    for neither letter nor digit yet.
+    """
+    newer = "".join(c for c in regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x80, 0x110000)))) if unicodedata.category(c) == "Cn")
+    unknown = Split(Regex(r"[\p{L}\p{N}]"), "removed").pre_tokenize_str(newer)
+    return tuple(regex.compile(f"[{letters}]" if letters else r"[^\s\S]") for letters in (newer, "".join(part for part, _ in unknown)))
+
+
 class WordEncoder:
     """Encodes and decodes text by one vocabulary (a tokenizer's JSON file).
 
@@ -120,6 +136,11 @@ class WordEncoder:
 
     def words(self, text: str) -> list[str]:
         if not text.isascii():
+            newer, unknown = newer_characters()
+            if newer.search(text):
+                text = Lowercase().normalize_str(NFC().normalize_str(text))
+                # U+FFFF is neither letter nor digit in any version
+                return [text[word.start() : word.end()] for word in self.word_pattern.finditer(unknown.sub("\uffff", text))]
             # lower case goes letter by letter, so sigma has one form only
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.word_pattern.findall(text.lower())

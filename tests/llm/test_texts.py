@@ -181,7 +181,7 @@ def test_tokens_equal_the_tokenizers_library(spark, docs, empty):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY)
     reference = Tokenizer.from_file(path)
-    odd = ["Hello, World's <|endoftext|>x", "ΣΑΣ ΟΔΟΣ", "İstanbul ǅ ß ﬁ é", "ab" * 3001 + " 'LL don'T", "漢字 한국어 😀 १२३ Ⅷ ²", "\x00\x1c\x85 x"]
+    odd = ["Hello, World's <|endoftext|>x", "ΣΑΣ ΟΔΟΣ", "İstanbul ǅ ß ﬁ é", "ab" * 3001 + " 'LL don'T", "漢字 한국어 😀 १२३ Ⅷ ²", "\x00\x1c\x85 x", "a\u1c89b \u088fc \U000323b0d"]
     rows = spark.createDataFrame(list(enumerate(odd, 1000)), "doc_id long, text string").union(docs.select("doc_id", "text"))
     texts = {r.doc_id: r.text or "" for r in rows.collect()}
     for row in tokens.encode_texts(spark, rows, path).collect():
