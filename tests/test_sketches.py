@@ -60,6 +60,6 @@ def test_quantiles_within_one_percent_of_rank(spark):
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
 
 
-def test_row_writer_flagship_equals_batch(spark):
+def test_streamed_flagship_equals_batch(spark):
     folder = data_dir("sf0.001")
-    assert rows_of(rollups.dept_salary_rollup_rows(spark, folder)) == rows_of(rollups.dept_salary_rollup_batch(spark, folder))
+    assert rows_of(rollups.dept_salary_rollup(spark, folder)) == rows_of(rollups.dept_salary_rollup_batch(spark, folder))
