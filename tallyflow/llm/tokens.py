@@ -42,16 +42,17 @@ def byte_letters() -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def newer_characters() -> tuple[regex.Pattern, regex.Pattern]:
+def newer_characters() -> tuple[frozenset[str], dict[int, str]]:
     """Letters and digits that are newer than Python's Unicode version.
 
     The pattern module, the tokenizers library and Python follow different
-    versions. The second pattern holds the characters that the library takes
-    for neither letter nor digit yet.
+    versions. The second value, a table for ``str.translate``, replaces the
+    characters that the library takes for neither letter nor digit yet by
+    U+FFFF, which is neither in any version.
     """
     newer = "".join(c for c in regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x80, 0x110000)))) if unicodedata.category(c) == "Cn")
     unknown = Split(Regex(r"[\p{L}\p{N}]"), "removed").pre_tokenize_str(newer)
-    return tuple(regex.compile(f"[{letters}]" if letters else r"[^\s\S]") for letters in (newer, "".join(part for part, _ in unknown)))
+    return frozenset(newer), {ord(c): "\uffff" for part, _ in unknown for c in part}
 
 
 class WordEncoder:
@@ -137,10 +138,9 @@ class WordEncoder:
     def words(self, text: str) -> list[str]:
         if not text.isascii():
             newer, unknown = newer_characters()
-            if newer.search(text):
+            if not newer.isdisjoint(text):
                 text = Lowercase().normalize_str(NFC().normalize_str(text))
-                # U+FFFF is neither letter nor digit in any version
-                return [text[word.start() : word.end()] for word in self.word_pattern.finditer(unknown.sub("\uffff", text))]
+                return [text[word.start() : word.end()] for word in self.word_pattern.finditer(text.translate(unknown))]
             # lower case goes letter by letter, so sigma has one form only
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.word_pattern.findall(text.lower())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -191,6 +192,20 @@ def test_tokens_equal_the_tokenizers_library(spark, docs, empty):
     assert tokens.encode_texts(spark, empty, path).count() == 0
 
 
+def test_accented_text_is_encoded_about_as_fast_as_plain_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY), encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+
+    def seconds(text: str) -> float:
+        encoder.encode(text[:100])
+        start = time.process_time()
+        encoder.encode(text)
+        return time.process_time() - start
+
+    plain, accented = seconds("a cafe by the river " * 20_000), seconds("a café by the river " * 20_000)
+    assert accented < 10 * plain
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     # made up for the test: "grumbolt" stands for an insult
     pick = random.Random(3)
