@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding of whole texts.
 
-The text is normalised and split into words as the vocabulary file says; a
-segment tree over the ranks of adjacent pairs then merges each word. The
+The text is normalised and split into words as the vocabulary file says.
+Short words are merged by scanning the ranks of their adjacent pairs. For
+long ones a segment tree over these ranks finds each merge. The
 tree's root names the leftmost pair of the lowest rank; a merge changes at
 most three leaves, each repaired in logarithmic time, until no pair is left
 that the vocabulary can merge. Long words therefore stay cheap.
@@ -28,6 +29,8 @@ from tallyflow.llm.common import slices, whole_text
 from tallyflow.sources.tables import load
 
 VOCABULARY = "word_bpe_49k.json"
+# Words of so many bytes or fewer are merged without a tree.
+SHORT = 64
 
 
 def byte_letters() -> list[str]:
@@ -81,9 +84,25 @@ class WordEncoder:
         self.known: dict[str, tuple[int, ...]] = {}
         self.remembered = remembered
 
+    def merge_short(self, symbols: list[int]) -> list[int]:
+        """What :meth:`merge` does, faster for few symbols: each merge scans all pairs."""
+        rank_of, none = self.merges.get, len(self.merged)
+        ranks = [rank_of(pair, none) for pair in zip(symbols, symbols[1:])]
+        while ranks and (rank := min(ranks)) < none:
+            at = ranks.index(rank)
+            symbols[at] = self.merged[rank]
+            del symbols[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((symbols[at - 1], symbols[at]), none)
+            if at < len(ranks):
+                ranks[at] = rank_of((symbols[at], symbols[at + 1]), none)
+        return symbols
+
     def merge(self, symbols: list[int]) -> list[int]:
         """Merge adjacent symbols, always the leftmost pair of lowest rank."""
         count = len(symbols)
+        if count <= SHORT:
+            return self.merge_short(symbols)
         width = 1 << (count - 1).bit_length()
         none = len(self.merged) * width
         merges, merged = self.merges, self.merged
@@ -145,14 +164,16 @@ class WordEncoder:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.word_pattern.findall(text.lower())
 
+    def encode_plain(self, text: str) -> list[int]:
+        """Token ids of a text without special tokens."""
+        known, encode_word = self.known.get, self.encode_word
+        return list(chain.from_iterable([known(word) or encode_word(word) for word in self.words(text)]))
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; names of special tokens count as those tokens."""
         if self.special_pattern is None or not any(s in text for s in self.special):
-            return list(chain.from_iterable(map(self.encode_word, self.words(text))))
-        parts = (
-            self.special[part] if part in self.special else chain.from_iterable(map(self.encode_word, self.words(part)))
-            for part in self.special_pattern.split(text)
-        )
+            return self.encode_plain(text)
+        parts = (self.special[part] if part in self.special else self.encode_plain(part) for part in self.special_pattern.split(text))
         return list(chain.from_iterable(parts))
 
     def decode(self, ids: list[int]) -> str:

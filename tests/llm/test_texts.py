@@ -206,6 +206,18 @@ def test_accented_text_is_encoded_about_as_fast_as_plain_text():
     assert accented < 10 * plain
 
 
+def test_words_are_merged_alike_with_and_without_a_tree(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY), encoding="utf-8") as file:
+        definition = file.read()
+    pick = random.Random(5)
+    words = ["".join(pick.choices("aaabeinrst", k=pick.randint(1, 70))) for _ in range(300)]
+    encoder = tokens.WordEncoder(definition)
+    scanned = [encoder.encode(word) for word in words]
+    monkeypatch.setattr(tokens, "SHORT", 1)
+    encoder.known.clear()
+    assert scanned == [encoder.encode(word) for word in words]
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     # made up for the test: "grumbolt" stands for an insult
     pick = random.Random(3)
