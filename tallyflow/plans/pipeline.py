@@ -475,11 +475,11 @@ def running_tasks_restart(spark: SparkSession, data_dir: str, storage_root: str
     return totals
 
 
-def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, task_ids: tuple[int, ...] = (3, 4)) -> DataFrame:
+def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, files_per_trigger: int = 1, task_ids: tuple[int, ...] = (3, 4)) -> DataFrame:
     """Run per-batch tasks as streams and account for all that they deliver.
 
-    Each task reads its connection's topics from ``messages_path``, one file
-    per micro-batch, and runs its SQL steps afresh on every batch's clean
+    Each task reads its connection's topics from ``messages_path``, at most
+    ``files_per_trigger`` files per micro-batch, and runs its SQL steps afresh on every batch's clean
     records. Every result with a save code goes to its sink, and its rows are
     counted in a folder of the batch's own, which a replay overwrites.
     Returns task_id, res_table, dno, ename and records over all batches:
@@ -494,7 +494,7 @@ def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, t
 
         def source() -> DataFrame:
             register_lookups(session, data_dir, LOOKUPS)
-            return topic_stream(session, p.connection, messages_path, max_files_per_trigger=1)
+            return topic_stream(session, p.connection, messages_path, files_per_trigger)
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             batch.createOrReplaceTempView(p.rules.temp_view)
