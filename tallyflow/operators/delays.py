@@ -8,6 +8,7 @@ with much traffic is spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from tallyflow.operators.joins import broadcast_if_small
 from tallyflow.operators.offsets import GROUP_KEY, PARTITION_KEY
 
-BLOCK = 1_000_000
+BLOCK = 100_000
+# A task sorts about so many blocks, however many messages there are.
+TASK_BLOCKS = 5
 
 
 def processing_times(messages: DataFrame, commits: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -32,9 +35,10 @@ def processing_times(messages: DataFrame, commits: DataFrame, block: int = BLOCK
     # a commit covers the offsets below it
     covering = commits.groupBy(*GROUP_KEY, (F.col("committed_offset") - 1).alias("offset")).agg(F.min("committed_at").alias("committed_at"))
     number = F.floor(F.col("offset") / F.lit(int(block))).alias("block")
-    points = waiting.unionByName(covering, allowMissingColumns=True).select("*", number)
-
     blocks = messages.select(*PARTITION_KEY, number).distinct().join(groups, PARTITION_KEY)
+    tasks = max(1, math.ceil(blocks.count() / TASK_BLOCKS))
+    points = waiting.unionByName(covering, allowMissingColumns=True).select("*", number).repartition(tasks, *GROUP_KEY, "block")
+
     firsts = covering.groupBy(*GROUP_KEY, number).agg(F.min("committed_at").alias("first"))
     beyond = Window.partitionBy(*GROUP_KEY).orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later = blocks.join(firsts, [*GROUP_KEY, "block"], "full").select(*GROUP_KEY, "block", F.min("first").over(beyond).alias("later"))

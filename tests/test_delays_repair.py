@@ -35,6 +35,13 @@ def test_first_commit_beyond_a_message_is_found_across_blocks(spark):
         assert sorted((r.group_id, r.partition, r.offset, r.processed_at or dt.datetime.max) for r in got) == expected
 
 
+def test_tasks_sort_a_bounded_number_of_blocks(spark):
+    messages = spark.range(4000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp")
+    commits = spark.createDataFrame([("a", "t", 0, 3000, dt.datetime(2024, 3, 1))], "group_id string, topic string, partition int, committed_offset long, committed_at timestamp")
+    tasks = processing_times(messages, commits, 10).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 400
+
+
 def test_lower_medians_equal_a_sort(spark):
     rng = random.Random(4)
     values = [(k, rng.choice([-1, 1]) * rng.randrange(10 ** rng.randrange(1, 12)), rng.randrange(1, 4)) for k in "abc" for _ in range(301)]
