@@ -47,6 +47,9 @@ from tallyflow.streaming.runner import StopRequests, run_planned
 
 TOTALS_SCHEMA = "dno STRING, bucket STRING, total DOUBLE"
 TOTAL_KEYS = ["dno", "bucket"]
+# Running totals are one small row per group, and the records of a batch are
+# summed before they are shuffled: few partitions hold them.
+TOTALS_PARTITIONS = 24
 
 
 def department_bucket_totals(
@@ -79,17 +82,20 @@ def deliver_totals(
     fmt: str = "parquet",
     storage_root: str | None = None,
     stop: StopRequests | None = None,
+    state_partitions: int | None = TOTALS_PARTITIONS,
 ) -> DataFrame:
     """Run a stream of running totals until caught up; returns the current totals.
 
     Each trigger's rows go to a folder of their own, one file per partition,
     which Spark commits as a whole; a replay overwrites it. ``plan`` is called
     again when the departments change. A run with the ``storage_root`` of an
-    earlier one resumes from its positions and totals.
+    earlier one resumes from its positions and totals. A plan that shuffles
+    whole records sets ``state_partitions`` to None, for the session's number.
     """
     root = storage_root or run_folder(spark, job)
     sink = Totals(f"{root}/changelog", job, schema, keys, fmt)
-    run_planned(plan, sink, f"{root}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]), stop)
+    version = tables_version(spark, data_dir, [DEPARTMENTS])
+    run_planned(plan, sink, f"{root}/checkpoint", "update", version, stop, state_partitions=state_partitions)
     return sink.current(spark)
 
 
@@ -129,7 +135,7 @@ def rollup_exactly_once(spark: SparkSession, data_dir: str, width: int = 300) ->
     of offsets seen, so it grows with their gaps, not with the messages.
     """
     plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width, dedupe=True)
-    return deliver_totals(spark, data_dir, plan, "rollup_exactly_once")
+    return deliver_totals(spark, data_dir, plan, "rollup_exactly_once", state_partitions=None)
 
 
 def rollup_to_files(spark: SparkSession, data_dir: str, width: int = 300, fmt: str = "json") -> DataFrame:
@@ -159,7 +165,7 @@ def rollup_changelog_current(spark: SparkSession, data_dir: str, width: int = 30
         insert_batch_partition(batch, name, {"query_id": query_id, "batch_id": batch_id})
 
     plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    run_planned(plan, sink, f"{run}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]))
+    run_planned(plan, sink, f"{run}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]), state_partitions=TOTALS_PARTITIONS)
     spark.catalog.refreshTable(name)
     log = spark.table(name).where(F.col("query_id") == query_id)
     return current_from_changelog(log, TOTAL_KEYS, ["dno", "bucket", "total"])
@@ -194,7 +200,7 @@ def dept_salary_rollup_backfill(spark: SparkSession, data_dir: str, width: int =
         batch.write.mode("overwrite").format("parquet").option("path", f"{run}/table").saveAsTable(name)
 
     plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    run_planned(plan, sink, f"{run}/checkpoint", "complete", tables_version(spark, data_dir, [DEPARTMENTS]))
+    run_planned(plan, sink, f"{run}/checkpoint", "complete", tables_version(spark, data_dir, [DEPARTMENTS]), state_partitions=TOTALS_PARTITIONS)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -294,8 +300,8 @@ def graceful_stop(spark: SparkSession, data_dir: str, width: int = 300, files_pe
         sink(batch, batch_id)
 
     version = tables_version(spark, data_dir, [DEPARTMENTS])
-    run_planned(plan, first, f"{run}/checkpoint", "update", version, stop)
-    run_planned(plan, sink, f"{run}/checkpoint", "update", version)
+    run_planned(plan, first, f"{run}/checkpoint", "update", version, stop, state_partitions=TOTALS_PARTITIONS)
+    run_planned(plan, sink, f"{run}/checkpoint", "update", version, state_partitions=TOTALS_PARTITIONS)
     return current_from_changelog(read_changelog(spark, f"{run}/changelog", TOTALS_SCHEMA), TOTAL_KEYS)
 
 
@@ -384,4 +390,4 @@ def rollup_to_database(spark: SparkSession, data_dir: str, connect, table: str =
         upsert_rows(batch.select("dno", "bucket", "total"), connect, table, TOTAL_KEYS)
 
     plan = lambda: department_bucket_totals(messages_stream(spark, data_dir), departments(spark, data_dir), width)
-    run_planned(plan, sink, f"{run}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]))
+    run_planned(plan, sink, f"{run}/checkpoint", "update", tables_version(spark, data_dir, [DEPARTMENTS]), state_partitions=TOTALS_PARTITIONS)

@@ -65,6 +65,21 @@ def _run(spark, folder, checkpoint, log):
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
+def test_running_totals_keep_their_state_in_few_partitions(spark, scratch):
+    write_messages(f"{scratch}/in", "b0.parquet", BATCH_0)
+    write_messages(f"{scratch}/in", "b1.parquet", LATE, first_offset=7)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        plan = lambda: department_bucket_totals(read_message_files(spark, f"{scratch}/in", True, 1), _dim(spark))
+        totals = rollups.deliver_totals(spark, scratch, plan, "few_partitions", storage_root=f"{scratch}/run")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(name.isdigit() for name in os.listdir(f"{scratch}/run/checkpoint/state/0")) == rollups.TOTALS_PARTITIONS
+    assert ("10", "2024-03-01 09:00:00", 160.5) in rows_of(totals)
+
+
 def test_rollup_restart_and_late_record(spark, scratch):
     incoming, ckpt, log = f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/log"
     write_messages(incoming, "b0.parquet", BATCH_0)
