@@ -267,19 +267,27 @@ def rollup_watermarked(
     and bucket, with the bucket start as text.
     """
     stream = messages if messages is not None else messages_stream(spark, data_dir, max_files_per_trigger)
+    plan = lambda: watermarked_bucket_totals(stream, departments(spark, data_dir), delay, width)
+    return deliver_totals(spark, data_dir, plan, "rollup_watermarked")
 
-    def plan() -> DataFrame:
-        events = employee_events(stream).select("hdate", "sal", "dno")
-        joined = join_dimension(events, departments(spark, data_dir), "dno", "id")
-        timed = joined.withColumn("event_time", F.timestamp_seconds(epoch_seconds("hdate"))).where(F.col("event_time").isNotNull())
-        return (
-            timed.withWatermark("event_time", delay)
-            .groupBy("dno", F.window("event_time", f"{int(width)} seconds").alias("w"))
-            .agg(F.sum(to_double("sal")).alias("total"))
-            .select("dno", format_utc(F.unix_seconds(F.col("w.start"))).alias("bucket"), "total")
-        )
 
-    return deliver_totals(spark, data_dir, plan, "rollup_watermarked")
+def watermarked_bucket_totals(messages: DataFrame, dim: DataFrame, delay: str = "10 minutes", width: int = 300) -> DataFrame:
+    """Salary total per department id text and event-time window, with a watermark.
+
+    Unreadable times are filtered out above the watermark, which they don't
+    move. The optimizer pushes a filter below it down to the messages, with
+    the whole parse inlined, so that every record would be parsed twice.
+    """
+    events = employee_events(messages).select("hdate", "sal", "dno")
+    joined = join_dimension(events, dim, "dno", "id")
+    timed = joined.withColumn("event_time", F.timestamp_seconds(epoch_seconds("hdate")))
+    return (
+        timed.withWatermark("event_time", delay)
+        .where(F.col("event_time").isNotNull())
+        .groupBy("dno", F.window("event_time", f"{int(width)} seconds").alias("w"))
+        .agg(F.sum(to_double("sal")).alias("total"))
+        .select("dno", format_utc(F.unix_seconds(F.col("w.start"))).alias("bucket"), "total")
+    )
 
 
 def graceful_stop(spark: SparkSession, data_dir: str, width: int = 300, files_per_trigger: int = 1, messages_path: str | None = None) -> DataFrame:
@@ -341,7 +349,7 @@ __all__ = [
     "department_bucket_totals", "dept_name_rollup", "dept_salary_rollup", "dept_salary_rollup_backfill",
     "dept_salary_rollup_batch", "file_stream_rollup", "graceful_stop", "rollup_changelog_current",
     "rollup_exactly_once", "rollup_to_files", "rollup_watermarked", "salted_dept_rollup",
-    "unmatched_department_records",
+    "unmatched_department_records", "watermarked_bucket_totals",
 ]
 
 

@@ -210,3 +210,20 @@ def test_totals_are_read_from_a_snapshot_and_newer_batches(spark, scratch):
     assert rows_of(totals.current(spark)) == [("all", 7.0), ("k0", 4.0), ("k1", 5.0), ("k2", 6.0), ("k3", 7.0)]
     read = {re.search("(batch_id|upto)=[0-9]+", file)[0] for file in totals.current(spark).inputFiles()}
     assert read == {"upto=5", "batch_id=6", "batch_id=7"}
+
+
+def test_watermarked_totals_parse_each_record_once(spark, scratch, capsys):
+    write_messages(f"{scratch}/in", "a.parquet", BATCH_0)
+    rollups.watermarked_bucket_totals(read_message_files(spark, f"{scratch}/in"), _dim(spark)).explain()
+    assert capsys.readouterr().out.count("gettimestamp(") == 1
+
+
+def test_watermarked_totals_leave_out_unreadable_times_and_late_records(spark, scratch):
+    for i, lines in enumerate([BATCH_0, ["6,flo,not-a-date,3,20"], ["9,ida,2024-03-01 10:00:00,1,10"], ["9,ida,2024-03-01 10:00:00,1,10"], LATE]):
+        write_messages(f"{scratch}/in", f"{i}.parquet", lines)
+        os.utime(f"{scratch}/in/{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    pq.write_table(pa.table({"id": pa.array([10, 20], pa.int32()), "name": ["sales", "ops"]}), f"{scratch}/departments.parquet")
+    totals = rollups.rollup_watermarked(spark, scratch, messages=read_message_files(spark, f"{scratch}/in", True, 1))
+    assert rows_of(totals) == [
+        ("10", "2024-03-01 09:00:00", 150.5), ("10", "2024-03-01 09:05:00", 7.0), ("10", "2024-03-01 10:00:00", 2.0), ("20", "2024-03-01 09:00:00", None),
+    ]
