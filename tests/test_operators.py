@@ -16,6 +16,7 @@ from tallyflow.operators.offsets import offset_gaps, offset_ranges
 from tallyflow.operators.quality import ColumnRule, validation_reason
 from tallyflow.plans.common import keyed_amounts
 from tallyflow.plans.enrichment import enrich_members
+from tallyflow.plans.topic_audit import resume_from_commits
 
 MSG = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 
@@ -130,3 +131,20 @@ def test_transforms_stay_in_the_jvm(spark):
     plan = department_bucket_totals(m, dim)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_group_resumes_on_many_topic_partitions(spark, scratch):
+    # made-up topics of 400 partitions each; every third one has no commit of the group
+    rows = [(topic, p, o) for topic in ("a", "b") for p in range(400) for o in (p, p + 1, p + 2, p + 2)]
+    spark.createDataFrame([(None, b"x", *row, None, 0) for row in [*rows, (None, 1, 9), ("a", None, 9)]], MSG).write.parquet(f"{scratch}/topic_messages.parquet")
+    commits = [(group, topic, p, p + at, at) for group, at in (("audit-job", 1), ("audit-job", 2), ("other", 3)) for topic in ("a", "b") for p in range(400) if p % 3]
+    log = spark.createDataFrame(commits, "group_id string, topic string, partition int, committed_offset long, at long")
+    log.withColumn("committed_at", F.timestamp_seconds("at")).write.parquet(f"{scratch}/offset_commits.parquet")
+    got = resume_from_commits(spark, scratch).select("topic", "partition", "offset")
+    assert sorted(map(tuple, got.collect())) == sorted(r for r in rows if r[2] >= r[1] + (2 if r[1] % 3 else 0))
+
+
+def test_group_without_any_topic_partition_resumes_with_nothing(spark, scratch):
+    spark.createDataFrame([], MSG).write.parquet(f"{scratch}/topic_messages.parquet")
+    spark.createDataFrame([], "group_id string, topic string, partition int, committed_offset long, committed_at timestamp").write.parquet(f"{scratch}/offset_commits.parquet")
+    assert resume_from_commits(spark, scratch).count() == 0
