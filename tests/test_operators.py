@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 
 from conftest import rows_of
 from pyspark.sql import functions as F
@@ -99,6 +100,26 @@ def test_validation_golden(spark):
     assert got == [None, None, None, None, "pattern:sal", "pattern:hdate", "arity", "null_payload", "pattern:hdate"]
 
 
+def test_record_check_finds_the_first_failing_field_without_splitting(spark):
+    rules = [ColumnRule("a", "[0-9]+", 1), ColumnRule("b", ".*", 2), ColumnRule("c", "[^x]+", 3)]
+    rng = random.Random(4)
+    texts = [None, "", ",", ",,,", *("".join(rng.choices(["1", "x", "\n", "\u00e9", ","], k=rng.randrange(9))) for _ in range(2000))]
+
+    def expected(text):
+        if text is None:
+            return "null_payload"
+        fields = text.rstrip(",").split(",")
+        if len(fields) != 3:
+            return "arity"
+        failed = (r.name for r, f in zip(rules, fields) if not re.fullmatch(r.pattern, f))
+        return next((f"pattern:{name}" for name in failed), None)
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("reason", validation_reason(F.col("t"), rules))
+    assert [r.reason for r in df.collect()] == [expected(t) for t in texts]
+    # a filter on the reason would split the text again for every rule
+    assert "split(" not in df.where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_partition_compaction_keeps_rows_and_bounds_files(spark, scratch):
     rows = [(f"t{i % 3}", i % 5, f"payload-{i}" * (1 + i % 7)) for i in range(3000)]
     src = spark.createDataFrame(rows, "topic string, day int, v string")
