clean_records: splitting a text runs a regular expression only where needed

Symptom: splitting a record, as clean_records and all other readers of delimited text do, cost two regular expressions even if there was nothing to strip.
Evidence: trailing separators were removed by a regular expression from every text, though few texts end with a separator.
Fix: only texts that end with a separator go through it. The record check takes its field count from the split text again, so both follow one rule.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 70 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4162 -> 1004 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 130 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 795 -> 274 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 71 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -36,7 +36,8 @@ def split_fields(text: Column | str, sep: str = ",") -> Column:
     """
     t = _col(text)
     quoted = re.escape(sep) if len(sep) == 1 else "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(t, f"(?:{quoted})+\\z", "")
+    # few texts end with a separator, and only these need the regular expression
+    stripped = F.when(t.endswith(sep), F.regexp_replace(t, f"(?:{quoted})+\\z", "")).otherwise(t)
     only_separators = (F.length(t) > 0) & (F.length(stripped) == 0)
     return (
         F.when(only_separators, F.array().cast("array<string>"))

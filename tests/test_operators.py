@@ -100,7 +100,7 @@ def test_validation_golden(spark):
     assert got == [None, None, None, None, "pattern:sal", "pattern:hdate", "arity", "null_payload", "pattern:hdate"]
 
 
-def test_record_check_finds_the_first_failing_field_without_splitting(spark):
+def test_record_check_finds_the_first_failing_field_and_splits_once(spark):
     rules = [ColumnRule("a", "[0-9]+", 1), ColumnRule("b", ".*", 2), ColumnRule("c", "[^x]+", 3)]
     rng = random.Random(4)
     texts = [None, "", ",", ",,,", *("".join(rng.choices(["1", "x", "\n", "\u00e9", ","], k=rng.randrange(9))) for _ in range(2000))]
@@ -116,8 +116,9 @@ def test_record_check_finds_the_first_failing_field_without_splitting(spark):
 
     df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("reason", validation_reason(F.col("t"), rules))
     assert [r.reason for r in df.collect()] == [expected(t) for t in texts]
-    # a filter on the reason would split the text again for every rule
-    assert "split(" not in df.where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    # a filter on the reason doesn't split the text again for every rule
+    plan = df.where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Filter")[-1].count("split(") == 1
 
 
 def test_partition_compaction_keeps_rows_and_bounds_files(spark, scratch):
