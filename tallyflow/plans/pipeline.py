configured_stream_job_per_batch computes a step's delivered counts once

Symptom: configured_stream_job_per_batch ran the SQL of a counting step twice on every batch.
Evidence: its result went to the sink and was then computed again to account for what was delivered; a test counts six calls for three records.
Fix: results that hold counts are kept until the batch is delivered. Results with a row per record are not kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1111 -> 768 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 6.53 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 101 -> 75 MB; at 6 GB of input CPU 4561 -> 2651 s, shuffle 6.34 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 46.33 -> 40.30 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1127 -> 857 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 6.53 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 101 -> 75 MB.

@@ -475,6 +475,11 @@ def running_tasks_restart(spark: SparkSession, data_dir: str, storage_root: str
     return totals
 
 
+def _count_column(df: DataFrame) -> str | None:
+    """The last column if it holds counts."""
+    return df.columns[-1] if df.schema[-1].dataType.typeName() == "long" else None
+
+
 def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, files_per_trigger: int = 1, task_ids: tuple[int, ...] = (3, 4)) -> DataFrame:
     """Run per-batch tasks as streams and account for all that they deliver.
 
@@ -499,16 +504,21 @@ def configured_batches(spark: SparkSession, data_dir: str, messages_path: str, f
         def deliver(batch: DataFrame, batch_id: int) -> None:
             batch.createOrReplaceTempView(p.rules.temp_view)
             with sql_chain(batch.sparkSession, p.steps) as results:
-                saved = [(step, df) for step, df in results if step.save_type is not None]
-                route_results(saved, sinks, batch_id)
-                for step, df in saved:
-                    counts = df.columns[-1] if df.schema[-1].dataType.typeName() == "long" else None
-                    rows = df.select(
-                        F.col("dno").cast("string").alias("dno"),
-                        (F.col("ename") if "ename" in df.columns else F.lit(None)).cast("string").alias("ename"),
-                        (F.col(counts) if counts else F.lit(1)).cast("bigint").alias("records"),
-                    )
-                    BatchFolderWriter(f"{run}/delivered", f"{task_id}-{step.res_table}")(rows.groupBy("dno", "ename").agg(F.sum("records").alias("records")), batch_id)
+                saved = [(step, df, _count_column(df)) for step, df in results if step.save_type is not None]
+                # counts are few rows made from the whole batch, and both their sink and the account read them
+                held = [df.persist() for _, df, counts in saved if counts and not df.is_cached]
+                try:
+                    route_results([(step, df) for step, df, _ in saved], sinks, batch_id)
+                    for step, df, counts in saved:
+                        rows = df.select(
+                            F.col("dno").cast("string").alias("dno"),
+                            (F.col("ename") if "ename" in df.columns else F.lit(None)).cast("string").alias("ename"),
+                            (F.col(counts) if counts else F.lit(1)).cast("bigint").alias("records"),
+                        )
+                        BatchFolderWriter(f"{run}/delivered", f"{task_id}-{step.res_table}")(rows.groupBy("dno", "ename").agg(F.sum("records").alias("records")), batch_id)
+                finally:
+                    for df in held:
+                        df.unpersist()
 
         run_clean_batches(p, source, root, tables_version(session, data_dir, LOOKUPS), deliver)
     log = read_changelog(session, f"{run}/delivered", "dno STRING, ename STRING, records BIGINT")

@@ -87,3 +87,19 @@ def test_configured_job_uses_departments_changed_between_batches(spark, scratch,
     monkeypatch.setattr(pipeline, "BatchFolderWriter", Renovating)
     counts = pipeline.configured_batches(spark, scratch, f"{scratch}/in", task_ids=(3,)).filter("res_table = 'dept_member_counts'")
     assert rows_of(counts.select("dno", "records")) == [("labs", 1), ("sales", 1)]
+
+
+def test_delivered_counts_are_computed_once_per_batch(spark, scratch, monkeypatch):
+    folder = data_dir("sf0.001")
+    for name in set(os.listdir(folder)) - {"sql_steps.parquet"}:
+        os.symlink(f"{folder}/{name}", f"{scratch}/{name}")
+    step = (4, "select dno, count(seen(eno)) as events from emp group by dno", "dept_event_counts", 3, 1)
+    spark.createDataFrame([step], "id int, spark_sql string, res_table string, res_save_type int, position int").write.parquet(f"{scratch}/sql_steps.parquet")
+    # made-up employee events
+    write_messages(f"{scratch}/in", "m.parquet", [f"{i},ann,2024-03-01 09:00:00,5,10" for i in range(3)] + ["not a record"])
+    calls, session = spark.sparkContext.accumulator(0), pipeline.sql_session(spark)
+    session.udf.register("seen", lambda x: calls.add(1) or x, "string")
+    monkeypatch.setattr(pipeline, "sql_session", lambda _: session)
+    counts = pipeline.configured_batches(spark, scratch, f"{scratch}/in", task_ids=(4,))
+    assert rows_of(counts) == [(4, "dept_event_counts", "10", None, 3)]
+    assert calls.value == 3
